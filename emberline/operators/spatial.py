@@ -282,3 +282,131 @@ def classify_points(
         ((F.col("_sides") < ON_EDGE) & (F.col("_sides") % 2 == 1)).alias("inside"),
         (F.col("_sides") >= ON_EDGE).alias("on_border"),
     )
+
+
+def cell_candidates(index: GridIndex) -> DataFrame:
+    """The index with one row per grid cell: ``cx, cy, candidates`` (key, inside, edges).
+
+    Joining points to this form gives exactly one row per point, so
+    per-point questions (in no polygon, on some border, in several) need no
+    later regrouping.
+    """
+    return index.cells.groupBy("cx", "cy").agg(
+        F.collect_list(F.struct("key", "inside", "edges")).alias("candidates")
+    )
+
+
+def point_status(points: DataFrame, index: GridIndex, x: str = "x", y: str = "y") -> DataFrame:
+    """``points`` (finite coordinates only) plus ``inside_keys`` and ``border_keys``.
+
+    ``inside_keys``: polygons strictly containing the point; ``border_keys``:
+    polygons on whose outline it lies exactly. Both are sorted and empty for
+    a point outside every polygon's reach. The grouped index is broadcast
+    under the same size check as the index itself.
+    """
+    probe = _with_cells(points, x, y, index.cell_size)
+    grouped = cell_candidates(index)
+    side = F.broadcast(grouped) if index.estimated_bytes() <= index.broadcast_limit else grouped
+    px, py = F.col(x), F.col(y)
+    joined = probe.join(side, ["cx", "cy"], "left")
+    codes = F.transform(
+        F.coalesce("candidates", F.array().cast(grouped.schema["candidates"].dataType)),
+        lambda c: F.struct(
+            c["key"].alias("key"),
+            F.when(c["inside"], F.lit(1)).otherwise(edge_sides(c["edges"], px, py)).alias("code"),
+        ),
+    )
+    with_codes = joined.withColumn("_codes", codes)
+    inside = F.filter("_codes", lambda c: (c["code"] < ON_EDGE) & (c["code"] % 2 == 1))
+    border = F.filter("_codes", lambda c: c["code"] >= ON_EDGE)
+    return with_codes.select(
+        *[F.col(c) for c in points.columns],
+        F.array_sort(F.transform(inside, lambda c: c["key"])).alias("inside_keys"),
+        F.array_sort(F.transform(border, lambda c: c["key"])).alias("border_keys"),
+    )
+
+
+def segment_distance(px: Column, py: Column, ax: Column, ay: Column, bx: Column, by: Column) -> Column:
+    """Planar distance from point ``p`` to segment ``ab``."""
+    dx, dy = bx - ax, by - ay
+    length2 = dx * dx + dy * dy
+    t = F.when(length2 > 0, ((px - ax) * dx + (py - ay) * dy) / length2).otherwise(F.lit(0.0))
+    t = F.least(F.greatest(t, F.lit(0.0)), F.lit(1.0))
+    qx, qy = ax + t * dx, ay + t * dy
+    return F.sqrt((px - qx) * (px - qx) + (py - qy) * (py - qy))
+
+
+def nearest_polygon(
+    points: DataFrame,
+    regions: DataFrame,
+    point_key: str = "line_id",
+    key: str = "GEOID",
+    geometry: str = "geometry",
+    x: str = "x",
+    y: str = "y",
+    start_cell: float = 0.5,
+    growth: float = 4.0,
+) -> DataFrame:
+    """For each point, the polygon whose outline is nearest, with the distance.
+
+    Exact search by rings of grid cells: edges are indexed on a grid of size
+    ``D``; a point looks at the 3 x 3 cells around its own. An edge outside
+    that block is farther than ``D``, so a nearest edge found at distance
+    ``<= D`` is final; other points move on to a grid ``growth`` times
+    coarser. The last level is one cell holding every edge, so every point
+    is answered. Each level's answers are checkpointed to keep the plan
+    short. Ties go to the smallest key. Returns ``point_key, key, distance``.
+    """
+    edges = polygon_edges(regions, key, geometry).persist()
+    bounds = edges.agg(
+        F.min(F.least("ax", "bx")).alias("x0"),
+        F.max(F.greatest("ax", "bx")).alias("x1"),
+        F.min(F.least("ay", "by")).alias("y0"),
+        F.max(F.greatest("ay", "by")).alias("y1"),
+    ).first()
+    remaining = points.select(point_key, x, y).where(_finite(F.col(x)) & _finite(F.col(y)))
+    if bounds is None or bounds["x0"] is None:
+        return remaining.select(point_key, F.lit(None).cast("string").alias(key), F.lit(None).cast("double").alias("distance"))
+    span = max(bounds["x1"] - bounds["x0"], bounds["y1"] - bounds["y0"], start_cell)
+    levels = []
+    size = float(start_cell)
+    while size < span:
+        levels.append(size)
+        size *= growth
+    levels.append(None)
+
+    answers = []
+    for size in levels:
+        if size is None:
+            cells = edges.withColumns({"cx": F.lit(0), "cy": F.lit(0)})
+            probe = remaining.withColumns({"cx": F.lit(0), "cy": F.lit(0)})
+        else:
+            s = float(size)
+            cells = edges.withColumn(
+                "cx", F.explode(F.sequence(F.floor(F.least("ax", "bx") / s), F.floor(F.greatest("ax", "bx") / s)))
+            ).withColumn(
+                "cy", F.explode(F.sequence(F.floor(F.least("ay", "by") / s), F.floor(F.greatest("ay", "by") / s)))
+            )
+            offsets = F.array(*[F.lit(k) for k in (-1, 0, 1)])
+            probe = remaining.withColumn("cx", F.explode(F.transform(offsets, lambda k: F.floor(F.col(x) / s) + k))).withColumn(
+                "cy", F.explode(F.transform(offsets, lambda k: F.floor(F.col(y) / s) + k))
+            )
+        dist = segment_distance(F.col(x), F.col(y), F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"))
+        best = (
+            probe.join(cells.select("cx", "cy", F.col("key"), "ax", "ay", "bx", "by"), ["cx", "cy"])
+            .groupBy(point_key)
+            .agg(F.min(F.struct(dist.alias("distance"), F.col("key").alias(key))).alias("best"))
+            .select(point_key, "best.*")
+        )
+        if size is not None:
+            best = best.where(F.col("distance") <= F.lit(float(size)))
+        best = best.checkpoint()
+        answers.append(best.select(point_key, key, "distance"))
+        if size is None:
+            break
+        remaining = remaining.join(best.select(point_key), point_key, "left_anti").checkpoint()
+    edges.unpersist()
+    result = answers[0]
+    for a in answers[1:]:
+        result = result.unionByName(a)
+    return result
