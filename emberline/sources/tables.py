@@ -24,9 +24,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has cores.
+
+    A small Parquet file with one or two row groups scans as one or two
+    tasks, leaving most cores idle through the per-row parsing and the
+    spatial test. Large inputs already have more splits than cores and are
+    left alone, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed detection records: ids, arrival time and every field as text."""
-    return read_table(spark, tables_dir, RAW_DETECTIONS)
+    return spread(read_table(spark, tables_dir, RAW_DETECTIONS))
 
 
 def read_counties(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,4 +55,4 @@ def read_states(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered tab-delimited files, one row per line."""
-    return read_table(spark, tables_dir, DELIVERED_LINES)
+    return spread(read_table(spark, tables_dir, DELIVERED_LINES))
