@@ -1,0 +1,45 @@
+"""Connected components of links between documents, without bringing links to the driver."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from emberline.session import fresh_path
+
+
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared folder and read it back: cuts lineage and survives lost executors."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _point_to_least(links: DataFrame, with_self: bool) -> DataFrame:
+    """Link every neighbour of a node to the least one among the neighbours (and the node)."""
+    least = links.groupBy("a").agg(F.min("b").alias("least"))
+    if with_self:
+        least = least.select("a", F.least("a", "least").alias("least"))
+    return links.join(least, "a")
+
+
+def components(links: DataFrame) -> DataFrame:
+    """The smallest member of each linked node's component: columns ``node`` and ``root``.
+
+    `links` has columns ``a`` and ``b``. Alternates two steps until nothing
+    changes: every node hangs its larger neighbours, then its smaller ones and
+    itself, on the least neighbour. Long chains shrink by half each time, and a
+    node with many neighbours is only ever a partial minimum and a join key.
+    """
+    links = store(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    state = None
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        larger = _point_to_least(both, True).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        grouped = _point_to_least(larger, False)
+        smaller = grouped.select("a", F.col("least").alias("b")).unionByName(grouped.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b")))
+        links = store(smaller.distinct(), "links")
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_000_007)).first()
+        if now == state:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        state = now
