@@ -2,8 +2,8 @@
 
 Operators that look at every word or line of a corpus work on the Arrow buffer
 of a batch with numpy instead of looping over texts. A `Texts` block holds the
-UTF-8 bytes of consecutive texts and their offsets. Blocks are cut to a few
-megabytes, so the arrays derived from them stay small whatever the batch size;
+UTF-8 bytes of consecutive texts and their offsets. Blocks are cut to about a
+megabyte, so the arrays derived from them stay small whatever the batch size;
 a single text longer than that forms a block of its own.
 """
 
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 
 def byte_class(*ranges: tuple[int, int]) -> np.ndarray:

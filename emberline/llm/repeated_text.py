@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.llm.bytespans import SpanHashes, Texts, owners, text_blocks
+from emberline.llm.bytespans import BLOCK_BYTES, SpanHashes, Texts, owners, text_blocks
 from emberline.llm.components import store
 from emberline.session import ship_package
 from emberline.sources.tables import read_table
@@ -29,7 +29,7 @@ ANCHOR_BYTES = 50
 #: How far an anchor can lie from the start of a string that holds it.
 REACH = REPEAT_BYTES - ANCHOR_BYTES
 #: Surroundings of anchors compared in one task, on average.
-GROUP_ROWS = 8_000
+GROUP_ROWS = 2_000
 
 _NONE = np.iinfo(np.uint64).max
 
@@ -53,6 +53,7 @@ def anchor_places(texts: Texts, hashes: SpanHashes) -> tuple[np.ndarray, np.ndar
     owner = owners(texts.offsets)
     values[owner[:count] != owner[ANCHOR_BYTES - 1 :]] = _NONE
     least = _sliding(np.minimum, values, REACH + 1)
+    least[owner[: len(least)] != owner[REPEAT_BYTES - 1 :]] = 0
     # A place is an anchor if it is the least of some string around it.
     padded = np.concatenate([np.zeros(REACH, np.uint64), least, np.zeros(REACH, np.uint64)])
     chosen = np.flatnonzero((values == _sliding(np.maximum, padded, REACH + 1)) & (values != _NONE))
@@ -81,6 +82,21 @@ def anchors(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(find, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, version long, at long, anchor long, around long")
 
 
+def stretch_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of stretches of a large buffer, with running sums over one block of it at a time."""
+    found = np.empty(len(starts), np.uint64)
+    order = np.argsort(starts, kind="stable")
+    ordered, i = starts[order], 0
+    while i < len(order):
+        base = int(ordered[i])
+        j = int(np.searchsorted(ordered, base + BLOCK_BYTES))
+        part = order[i:j]
+        sums = SpanHashes(data[base : int(ends[part].max())])
+        found[part] = sums.of(starts[part] - base, ends[part] - base)
+        i = j
+    return found
+
+
 def repeated_reach(data: np.ndarray, at: np.ndarray, left: np.ndarray, right: np.ndarray, anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How far repeated strings reach left and right of each anchor; -1 left where none is repeated.
 
@@ -91,7 +107,6 @@ def repeated_reach(data: np.ndarray, at: np.ndarray, left: np.ndarray, right: np
     all of them are repeated; where what they have in common is found once,
     none is.
     """
-    hashes = SpanHashes(data)
     to_left, to_right = np.full(len(at), -1), np.zeros(len(at), np.int64)
     least, most = np.maximum(0, REPEAT_BYTES - right), np.minimum(left, REACH)
     rows = np.flatnonzero(least <= most)
@@ -102,9 +117,9 @@ def repeated_reach(data: np.ndarray, at: np.ndarray, left: np.ndarray, right: np
         place = at[rows]
         # Rows that lack part of the range decide nothing here, but keep their anchor's other rows in play.
         end = np.where(cut, place, place + REPEAT_BYTES - low)
-        whole = hashes.of(np.where(cut, place, place - high), end)
-        common_from, common_to = place - low, place + REPEAT_BYTES - high
-        common = hashes.of(np.where(cut, place, common_from), np.where(cut | (common_to < common_from), np.where(cut, place, common_from), common_to))
+        start = np.where(cut, place, place - high)
+        shared_start, shared_end = (np.where(cut, place, x) for x in (place - low, place + REPEAT_BYTES - high))
+        whole, common = np.split(stretch_hashes(data, np.concatenate([start, shared_start]), np.concatenate([end, shared_end])), 2)
         group = _codes(anchor[rows], low)
         torn = np.bincount(group, cut, minlength=group.max() + 1)[group] > 0
         core = _codes(group, common, cut)
@@ -115,8 +130,8 @@ def repeated_reach(data: np.ndarray, at: np.ndarray, left: np.ndarray, right: np
         first[heads] = True
         leader = heads[same]
         for i in np.flatnonzero(twice & ~first).tolist():
-            j, size = leader[i], int(end[i] - place[i] + high[i])
-            if not np.array_equal(data[place[i] - high[i] :][:size], data[place[j] - high[j] :][:size]):
+            j = leader[i]
+            if not np.array_equal(data[start[i] : end[i]], data[start[j] : end[j]]):
                 raise ValueError("two different stretches of text have equal hashes")
         hit = np.flatnonzero(twice)
         np.maximum.at(to_left, rows[hit], high[hit])
@@ -145,13 +160,17 @@ def _codes(*columns: np.ndarray) -> np.ndarray:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Per document the stretches (``start``, ``end`` in bytes) found elsewhere too; they may overlap."""
     places = store(anchors(docs), "anchors")
-    around = store(places.groupBy("anchor", "around").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "version", "at")).alias("one")), "surroundings")
-    several = around.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
-    compared = around.join(several, "anchor").select("anchor", "around", "times", "one.*")
+    seen = places.groupBy("anchor").agg(F.count("*").alias("n"), F.min("around").alias("least"), F.max("around").alias("most"))
+    twice = seen.where("n > 1").select("anchor", (F.col("least") < F.col("most")).alias("varies"))
+    places = store(places.join(twice, "anchor"), "repeated-anchors")
+    around = places.groupBy("anchor", "around", "varies").agg(
+        F.count("*").alias("times"), *(F.first(x).alias(x) for x in ("doc_id", "version", "at"))
+    )
+    compared = around.where("varies")
     groups = 1 + compared.count() // GROUP_ROWS
     wanted = compared.groupBy("doc_id", "version").agg(F.collect_list(F.struct("at", "anchor", "around")).alias("places"))
     texts = docs.join(wanted.withColumnsRenamed({"doc_id": "id", "version": "same"}), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("same")))
-    texts = texts.select("text", "places").mapInArrow(_surroundings, "anchor long, around long, before int, content binary").dropDuplicates(["anchor", "around"])
+    texts = texts.select("text", "places").mapInArrow(_surroundings, "anchor long, around long, before int, content binary")
     reaches = texts.groupBy(F.pmod("anchor", F.lit(groups)).alias("group")).applyInArrow(_compare, "anchor long, around long, to_left long, to_right long")
     known = (
         around.join(reaches, ["anchor", "around"], "left")
@@ -179,11 +198,12 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _compare(rows: pa.Table) -> pa.Table:
     """Run `repeated_reach` on the surroundings of one group of anchors."""
-    contents = rows.column("content").to_pylist()
-    sizes = np.array([len(x) for x in contents])
+    rows = rows.combine_chunks()
+    contents = rows.column("content").chunk(0).cast(pa.large_binary())
+    _, offsets, data = contents.buffers()
+    starts = np.frombuffer(offsets, np.int64, len(contents) + 1, 8 * contents.offset)
     before = rows.column("before").to_numpy().astype(np.int64)
-    at = np.cumsum(sizes) - sizes + before
-    reach = repeated_reach(np.frombuffer(b"".join(contents), np.uint8), at, before, sizes - before, rows.column("anchor").to_numpy())
+    reach = repeated_reach(np.frombuffer(data, np.uint8), starts[:-1] + before, before, np.diff(starts) - before, rows.column("anchor").to_numpy())
     return pa.table({"anchor": rows.column("anchor"), "around": rows.column("around"), "to_left": reach[0], "to_right": reach[1]})
 
 
