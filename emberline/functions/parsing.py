@@ -84,8 +84,8 @@ def acq_hour(c: Column | str) -> Column:
     Null unless the text is 3 or 4 digits with hour 0-23 and minute 0-59.
     """
     text = _col(c)
-    padded = F.when(text.rlike(r"^[0-9]{4}$"), text).when(
-        text.rlike(r"^[0-9]{3}$"), F.concat(F.lit("0"), text)
+    padded = F.when(text.rlike(r"^[0-9]{4}\z"), text).when(
+        text.rlike(r"^[0-9]{3}\z"), F.concat(F.lit("0"), text)
     )
     hour = F.substring(padded, 1, 2).cast("int")
     minute = F.substring(padded, 3, 2).cast("int")

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.parsing import first_number, parse_iso_date, parse_number
+from emberline.functions.parsing import first_number, parse_number
 from emberline.operators.spatial import GridIndex, build_grid_index, join_points_in_polygons
+from emberline.session import fresh_path
 
 # The eight covariates measured around each detection, in model order.
 COVARIATES = ["ELEV_mean", "SLP_mean", "EVT_mean", "EVH_mean", "CH_mean", "TEMP_ave", "TEMP_min", "TEMP_max"]
@@ -47,30 +49,17 @@ def clean_detections(raw: DataFrame, keep: Sequence[str] = ("line_id",)) -> Data
     )
 
 
-_INDEX_CACHE: dict[tuple, GridIndex] = {}
-
-
 def county_index(counties: DataFrame, cell_size: float | None = None) -> GridIndex:
     """Grid index over the county outlines, keyed by ``GEOID``.
 
-    The outline table is a small dimension that many jobs share, so the
-    persisted index is kept per Spark application and outline plan and
-    built only once.
+    Built anew for every job, so it always reflects the outlines as they are,
+    and written to the shared work folder, because the job reads it twice: for
+    the size check and for the join.
     """
-    source = counties.select("GEOID", "geometry")
-    key = (counties.sparkSession.sparkContext.applicationId, source.semanticHash(), cell_size)
-    index = _INDEX_CACHE.get(key)
-    if index is None:
-        index = build_grid_index(source, key="GEOID", cell_size=cell_size)
-        _INDEX_CACHE[key] = index
-    return index
-
-
-def clear_index_cache() -> None:
-    """Forget and unpersist every cached county index."""
-    for index in _INDEX_CACHE.values():
-        index.cells.unpersist()
-    _INDEX_CACHE.clear()
+    index = build_grid_index(counties.select("GEOID", "geometry"), key="GEOID", cell_size=cell_size, persist=False)
+    path = fresh_path(counties.sparkSession, "county-index")
+    index.cells.write.parquet(path)
+    return replace(index, cells=counties.sparkSession.read.parquet(path))
 
 
 def tag_detections(
@@ -88,21 +77,3 @@ def tag_detections(
             raise ValueError("pass counties or a prepared index")
         index = county_index(counties)
     return join_points_in_polygons(cleaned, index, key_name="County")
-
-
-def tagged_detections(
-    raw: DataFrame,
-    counties: DataFrame,
-    keep: Sequence[str] = ("line_id",),
-    index: GridIndex | None = None,
-) -> DataFrame:
-    """Clean and tag in one step; the prepared detection table as a DataFrame.
-
-    Columns: ``keep`` columns, the 13 cleaned fields and ``County``.
-    """
-    return tag_detections(clean_detections(raw, keep), counties, index)
-
-
-def with_acq_day(df: DataFrame, name: str = "day") -> DataFrame:
-    """Add the acquisition day: a date only for text exactly ``yyyy-MM-dd`` naming a real day."""
-    return df.withColumn(name, parse_iso_date("acq_date"))

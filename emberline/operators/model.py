@@ -111,8 +111,9 @@ def prepare_rows(features: DataFrame, partitions: int = 4) -> DataFrame:
 
     The table has one row per county and month, so its size is bounded by
     the county list and the length of the record, not by detection volume.
+    The aggregation behind it keeps its own parallelism.
     """
-    rows = with_split(usable_rows(features)).coalesce(partitions)
+    rows = with_split(usable_rows(features)).repartition(partitions, *KEYS)
     return rows.persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -145,37 +146,12 @@ def _fold_rmses(valid: DataFrame, models: list) -> list[float]:
     return [float("inf") if row[f"c{i}"] is None else float(row[f"c{i}"]) for i in range(len(models))]
 
 
-def _solver_key(settings: dict) -> tuple:
-    """Settings that can change the fitted model.
-
-    With few features MLlib solves the normal equations; without an L1 part
-    (``elasticNetParam`` 0) or without a penalty it uses a direct Cholesky
-    solve, where ``maxIter`` and ``tol`` play no part. Candidates equal in
-    the remaining settings give the same model, so it is fitted once.
-    """
-    direct = settings["elasticNetParam"] == 0.0 or settings["regParam"] == 0.0
-    if direct:
-        return (settings["fitIntercept"], settings["elasticNetParam"], settings["regParam"])
-    return tuple(sorted(settings.items()))
-
-
 def _fit_candidates(train_sets: list[DataFrame], grid: list[dict], parallelism: int) -> list[list]:
-    """Fit every distinct candidate on every training set with MLlib, ``parallelism`` fits at a time."""
+    """Fit every candidate on every training set with MLlib, ``parallelism`` fits at a time."""
     _, lr = build_pipeline()
-    first_of: dict[tuple, int] = {}
-    owner = []
-    for i, pm in enumerate(grid):
-        owner.append(first_of.setdefault(_solver_key(settings_of(pm)), i))
-    distinct = sorted(set(owner))
-    tasks = [(k, i) for k in range(len(train_sets)) for i in distinct]
-
-    def fit(task: tuple[int, int]):
-        k, i = task
-        return lr.copy(grid[i]).fit(train_sets[k])
-
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        fitted = dict(zip(tasks, pool.map(fit, tasks)))
-    return [[fitted[(k, owner[i])] for i in range(len(grid))] for k in range(len(train_sets))]
+        fits = [[pool.submit(lr.copy(candidate).fit, rows) for candidate in grid] for rows in train_sets]
+        return [[fit.result() for fit in own] for own in fits]
 
 
 def _pick(metrics: list[float]) -> int:

@@ -25,19 +25,13 @@ from emberline.plans.core import county_month_features_of
 SETTING_NAMES = ["fitIntercept", "elasticNetParam", "regParam", "maxIter", "tol"]
 
 
-_TUNED: dict[tuple, TunedModel] = {}
-
-
 def tuned_model(spark: SparkSession, tables_dir: str, parallelism: int = 16) -> TunedModel:
-    """Cross-validated model for the tables in ``tables_dir``, tuned once per application.
+    """Cross-validated model for the tables as they are now.
 
-    Tuning is deterministic (hash split, fixed folds, fixed grid order), so
-    the reports built on it share one run.
+    Tuning is deterministic (hash split, fixed folds, fixed grid order). The
+    reports below take its result, to share one run.
     """
-    key = (spark.sparkContext.applicationId, tables_dir)
-    if key not in _TUNED:
-        _TUNED[key] = tune_cross_validation(prepare_rows(_features(spark, tables_dir)), parallelism)
-    return _TUNED[key]
+    return tune_cross_validation(prepare_rows(_features(spark, tables_dir)), parallelism)
 
 
 def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,31 +70,31 @@ def baseline_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def intensity_model(spark: SparkSession, tables_dir: str, parallelism: int = 16, report: bool = True) -> DataFrame:
+def intensity_model(spark: SparkSession, tables_dir: str, parallelism: int = 16, report: bool = True, tuned: TunedModel | None = None) -> DataFrame:
     """Tune the elastic-net regression by 5-fold cross-validation and score the held-out county-months.
 
     Prints the test RMSE and the winning candidate's five settings when
     ``report`` is set; returns key, unscaled features, label and prediction
     of every test row.
     """
-    tuned = tuned_model(spark, tables_dir, parallelism)
+    tuned = tuned or tuned_model(spark, tables_dir, parallelism)
     if report:
         print(f"test RMSE: {tuned.test_rmse}")
         print("best settings: " + ", ".join(f"{k}={tuned.settings[k]}" for k in SETTING_NAMES))
     return prediction_rows(tuned.predictions)
 
 
-def candidate_grid_scores(spark: SparkSession, tables_dir: str, parallelism: int = 16) -> DataFrame:
+def candidate_grid_scores(spark: SparkSession, tables_dir: str, parallelism: int = 16, tuned: TunedModel | None = None) -> DataFrame:
     """Mean 5-fold RMSE of each of the 64 candidates, with its position in grid order."""
-    tuned = tuned_model(spark, tables_dir, parallelism)
+    tuned = tuned or tuned_model(spark, tables_dir, parallelism)
     data = [(i, *[s[k] for k in SETTING_NAMES], m) for i, (s, m) in enumerate(tuned.scores)]
     schema = "candidate int, fitIntercept boolean, elasticNetParam double, regParam double, maxIter int, tol double, mean_rmse double"
     return spark.createDataFrame(data, schema)
 
 
-def best_model_params(spark: SparkSession, tables_dir: str, parallelism: int = 16) -> DataFrame:
+def best_model_params(spark: SparkSession, tables_dir: str, parallelism: int = 16, tuned: TunedModel | None = None) -> DataFrame:
     """The five settings of the candidate cross-validation picked, and its mean RMSE."""
-    tuned = tuned_model(spark, tables_dir, parallelism)
+    tuned = tuned or tuned_model(spark, tables_dir, parallelism)
     score = dict((tuple(sorted(s.items())), m) for s, m in tuned.scores)[tuple(sorted(tuned.settings.items()))]
     schema = "fitIntercept boolean, elasticNetParam double, regParam double, maxIter int, tol double, mean_rmse double"
     return spark.createDataFrame([(*[tuned.settings[k] for k in SETTING_NAMES], score)], schema)
@@ -122,8 +116,7 @@ def least_squares_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(*KEYS, LABEL, "prediction")
 
 
-def prediction_preview(spark: SparkSession, tables_dir: str, n: int = 20, parallelism: int = 16) -> DataFrame:
+def prediction_preview(spark: SparkSession, tables_dir: str, n: int = 20, parallelism: int = 16, tuned: TunedModel | None = None) -> DataFrame:
     """The first ``n`` held-out predictions by county, year and month."""
-    predictions = intensity_model(spark, tables_dir, parallelism, report=False)
+    predictions = intensity_model(spark, tables_dir, parallelism, report=False, tuned=tuned)
     return predictions.orderBy(*KEYS).limit(n).select(*KEYS, LABEL, "prediction")
-

@@ -48,8 +48,8 @@ def dedupe_detections(spark: SparkSession, tables_dir: str, output: str | None =
     raw = read_raw(spark, tables_dir)
     firsts = first_arrivals(raw)
     path = output or fresh_path(spark, "deduplicated")
-    write_parquet(firsts.select(*raw.columns, "copies"), path)
-    return spark.read.parquet(path).select("line_id", "received_at", "copies")
+    write_parquet(firsts.select(*raw.columns), path)
+    return firsts.select("line_id", "received_at", "copies")
 
 
 def detection_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

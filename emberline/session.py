@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -12,9 +13,9 @@ def work_root(spark: SparkSession) -> str:
     """Folder for job outputs and lineage cuts.
 
     Uses the checkpoint folder the cluster names (``spark.checkpoint.dir`` or
-    one already set on the context). Only when the session names none, as in
-    local tests, a fresh local folder is created and set as the checkpoint
-    folder, so that later calls in the same session reuse it.
+    one already set on the context). Without one, a cluster session is an error,
+    since its executors share no local folder. A session that runs in one
+    process gets a fresh local folder, reused by later calls.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -22,6 +23,8 @@ def work_root(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="run-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()

@@ -41,7 +41,7 @@ def read_delivered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _strip_cr(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def _unquote(field: Column) -> Column:

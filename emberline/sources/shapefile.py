@@ -348,7 +348,10 @@ class ShapefileWriter(DataSourceWriter):
             records.append(values)
             for i, (kind, _, _) in enumerate(kinds):
                 if kind == "C" and values[i] is not None:
-                    text_width[i] = min(MAX_TEXT_BYTES, max(text_width[i], len(str(values[i]).encode("utf-8"))))
+                    size = len(str(values[i]).encode("utf-8"))
+                    if size > MAX_TEXT_BYTES:
+                        raise ValueError(f"column {self.attributes[i].name}: a shapefile holds at most {MAX_TEXT_BYTES} bytes of text, got {size}")
+                    text_width[i] = max(text_width[i], size)
         widths = [text_width[i] if k[0] == "C" else k[1] for i, k in enumerate(kinds)]
 
         shp, shx = bytearray(), bytearray()
