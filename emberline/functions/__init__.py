@@ -2,34 +2,26 @@
 
 from emberline.functions.geometry import (
     edge_sides,
-    make_point,
     point_in_edges,
-    point_on_edges,
 )
 from emberline.functions.parsing import (
     acq_hour,
     first_number,
-    parse_date,
     parse_iso_date,
     parse_number,
     utc_day,
     utc_hour_start,
     year_month_label,
-    zero_pad,
 )
 
 __all__ = [
     "acq_hour",
     "edge_sides",
     "first_number",
-    "make_point",
-    "parse_date",
     "parse_iso_date",
     "parse_number",
     "point_in_edges",
-    "point_on_edges",
     "utc_day",
     "utc_hour_start",
     "year_month_label",
-    "zero_pad",
 ]

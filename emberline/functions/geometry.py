@@ -32,13 +32,6 @@ _SPLITTER = 134217729.0
 ON_EDGE = 1 << 24
 
 
-def make_point(x: Column, y: Column) -> Column:
-    """``struct<x, y>`` or null when a coordinate is null, NaN or infinite."""
-    finite = F.abs(x) <= F.lit(1.7976931348623157e308)
-    finite_y = F.abs(y) <= F.lit(1.7976931348623157e308)
-    return F.when(finite & finite_y, F.struct(x.alias("x"), y.alias("y")))
-
-
 def _product_error(a: Column, b: Column) -> Column:
     """Exact error of the rounded product ``a*b``: ``a*b - fl(a*b)``."""
     p = a * b
@@ -90,8 +83,3 @@ def point_in_edges(edges: Column, px: Column, py: Column) -> Column:
     """Strictly inside by the even-odd rule and on no edge."""
     total = edge_sides(edges, px, py)
     return (total < F.lit(ON_EDGE)) & ((total % 2) == 1)
-
-
-def point_on_edges(edges: Column, px: Column, py: Column) -> Column:
-    """The point lies exactly on an edge or vertex of the list."""
-    return F.exists(edges, lambda e: edge_code(e, px, py) >= F.lit(ON_EDGE))

@@ -52,16 +52,6 @@ def parse_iso_date(c: Column | str) -> Column:
     return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
-def parse_date(c: Column | str, fmt: str) -> Column:
-    """Date from text in the given pattern, null when it does not parse."""
-    return F.try_to_date(_col(c), fmt)
-
-
-def zero_pad(c: Column | str, width: int = 2) -> Column:
-    """Cast to text and left-pad with zeros to ``width`` characters."""
-    return F.lpad(_col(c).cast("string"), width, "0")
-
-
 def year_month_label(d: Column | str) -> Column:
     """``yyyy-MM`` label of a date; null for a null date."""
     return F.date_format(_col(d), "yyyy-MM")

@@ -27,13 +27,18 @@ a null or non-finite vertex are ignored.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.geometry import edge_sides, ON_EDGE, point_in_edges
+from emberline.session import ship_package
 
 _FINITE = 1.7976931348623157e308
 # Default upper bound on the broadcast index; above it the join shuffles on the cell.
@@ -243,47 +248,6 @@ def join_points_in_polygons(
     return joined.select(*[F.col(c) for c in points.columns], F.col("key").alias(key_name))
 
 
-def join_points_on_borders(
-    points: DataFrame,
-    index: GridIndex,
-    x: str = "x",
-    y: str = "y",
-    key_name: str = "County",
-) -> DataFrame:
-    """Each point with every polygon on whose outline (edge or vertex) it lies exactly."""
-    probe = _with_cells(points, x, y, index.cell_size)
-    px, py = F.col(x), F.col(y)
-    joined = probe.join(index.join_side(), ["cx", "cy"], "inner").where(
-        ~F.col("inside") & (edge_sides(F.col("edges"), px, py) >= F.lit(ON_EDGE))
-    )
-    return joined.select(*[F.col(c) for c in points.columns], F.col("key").alias(key_name))
-
-
-def classify_points(
-    points: DataFrame,
-    index: GridIndex,
-    x: str = "x",
-    y: str = "y",
-) -> DataFrame:
-    """Per point and candidate polygon: ``key`` plus ``inside`` and ``on_border`` flags.
-
-    Points are the candidates of the grid join; a point in no polygon's
-    reach has no rows.
-    """
-    probe = _with_cells(points, x, y, index.cell_size)
-    px, py = F.col(x), F.col(y)
-    sides = edge_sides(F.col("edges"), px, py)
-    joined = probe.join(index.join_side(), ["cx", "cy"], "inner").withColumn(
-        "_sides", F.when(F.col("inside"), F.lit(1)).otherwise(sides)
-    )
-    return joined.select(
-        *[F.col(c) for c in points.columns],
-        F.col("key"),
-        ((F.col("_sides") < ON_EDGE) & (F.col("_sides") % 2 == 1)).alias("inside"),
-        (F.col("_sides") >= ON_EDGE).alias("on_border"),
-    )
-
-
 def cell_candidates(index: GridIndex) -> DataFrame:
     """The index with one row per grid cell: ``cx, cy, candidates`` (key, inside, edges).
 
@@ -326,14 +290,52 @@ def point_status(points: DataFrame, index: GridIndex, x: str = "x", y: str = "y"
     )
 
 
-def segment_distance(px: Column, py: Column, ax: Column, ay: Column, bx: Column, by: Column) -> Column:
-    """Planar distance from point ``p`` to segment ``ab``."""
+def _segment_distances(px: np.ndarray, py: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Planar distance from every point to every edge ``ax, ay, bx, by``."""
+    ax, ay, bx, by = edges.T
     dx, dy = bx - ax, by - ay
     length2 = dx * dx + dy * dy
-    t = F.when(length2 > 0, ((px - ax) * dx + (py - ay) * dy) / length2).otherwise(F.lit(0.0))
-    t = F.least(F.greatest(t, F.lit(0.0)), F.lit(1.0))
-    qx, qy = ax + t * dx, ay + t * dy
-    return F.sqrt((px - qx) * (px - qx) + (py - qy) * (py - qy))
+    px, py = px[:, None], py[:, None]
+    along = ((px - ax) * dx + (py - ay) * dy) / np.where(length2 > 0, length2, 1.0)
+    t = np.clip(np.where(length2 > 0, along, 0.0), 0.0, 1.0)
+    rx, ry = px - (ax + t * dx), py - (ay + t * dy)
+    return np.sqrt(rx * rx + ry * ry)
+
+
+class OutlineSearch:
+    """Edges grouped by polygon, with each polygon's bounding box."""
+
+    POINTS, EDGES = 1024, 4096
+
+    def __init__(self, keys: np.ndarray, edges: np.ndarray):
+        order = np.argsort(keys, kind="stable")
+        self.edges = edges[order]
+        self.keys, starts = np.unique(keys[order], return_index=True)
+        self.bounds = np.append(starts, len(edges))
+        xs, ys = self.edges[:, [0, 2]], self.edges[:, [1, 3]]
+        self.low_x, self.high_x = np.minimum.reduceat(xs.min(1), starts), np.maximum.reduceat(xs.max(1), starts)
+        self.low_y, self.high_y = np.minimum.reduceat(ys.min(1), starts), np.maximum.reduceat(ys.max(1), starts)
+
+    def improve(self, px: np.ndarray, py: np.ndarray, distance: np.ndarray, key: np.ndarray) -> None:
+        """Replace ``distance`` and ``key`` where a polygon here is nearer, or as near with a smaller key."""
+        for at in range(0, len(px), self.POINTS):
+            part = slice(at, at + self.POINTS)
+            self._improve(px[part], py[part], distance[part], key[part])
+
+    def _improve(self, px: np.ndarray, py: np.ndarray, distance: np.ndarray, key: np.ndarray) -> None:
+        left, right = self.low_x - px[:, None], px[:, None] - self.high_x
+        below, above = self.low_y - py[:, None], py[:, None] - self.high_y
+        nearest = np.hypot(np.maximum(np.maximum(left, right), 0), np.maximum(np.maximum(below, above), 0))
+        farthest = np.hypot(np.maximum(-left, -right), np.maximum(-below, -above)).min(1)
+        # A box's farthest corner bounds the distance to its outline; the margin covers rounding.
+        bound = np.minimum(distance, farthest) * (1 + 1e-9)
+        for k in np.flatnonzero((nearest <= bound[:, None]).any(0)):
+            rows = np.flatnonzero(nearest[:, k] <= np.minimum(bound, distance * (1 + 1e-9)))
+            for start in range(self.bounds[k], self.bounds[k + 1], self.EDGES):
+                edges = self.edges[start : min(start + self.EDGES, self.bounds[k + 1])]
+                found = _segment_distances(px[rows], py[rows], edges).min(1, initial=np.inf)
+                better = (found < distance[rows]) | ((found == distance[rows]) & (self.keys[k] < key[rows]))
+                distance[rows[better]], key[rows[better]] = found[better], self.keys[k]
 
 
 def nearest_polygon(
@@ -344,69 +346,44 @@ def nearest_polygon(
     geometry: str = "geometry",
     x: str = "x",
     y: str = "y",
-    start_cell: float = 0.5,
-    growth: float = 4.0,
+    block_edges: int = 1_000_000,
 ) -> DataFrame:
     """For each point, the polygon whose outline is nearest, with the distance.
 
-    Exact search by rings of grid cells: edges are indexed on a grid of size
-    ``D``; a point looks at the 3 x 3 cells around its own. An edge outside
-    that block is farther than ``D``, so a nearest edge found at distance
-    ``<= D`` is final; other points move on to a grid ``growth`` times
-    coarser. The last level is one cell holding every edge, so every point
-    is answered. Each level's answers are checkpointed to keep the plan
-    short. Ties go to the smallest key. Returns ``point_key, key, distance``.
+    Outline edges are sent to the tasks in blocks of about ``block_edges``,
+    so memory stays bounded however many outlines there are, and points are
+    never shuffled. Each batch of points rules out polygons by bounding box
+    and measures the rest. Ties go to the smallest key. Points without finite
+    coordinates drop out; without any outline, key and distance are null.
+    Returns ``point_key, key, distance``.
     """
-    edges = polygon_edges(regions, key, geometry).persist()
-    bounds = edges.agg(
-        F.min(F.least("ax", "bx")).alias("x0"),
-        F.max(F.greatest("ax", "bx")).alias("x1"),
-        F.min(F.least("ay", "by")).alias("y0"),
-        F.max(F.greatest("ay", "by")).alias("y1"),
-    ).first()
-    remaining = points.select(point_key, x, y).where(_finite(F.col(x)) & _finite(F.col(y)))
-    if bounds is None or bounds["x0"] is None:
-        return remaining.select(point_key, F.lit(None).cast("string").alias(key), F.lit(None).cast("double").alias("distance"))
-    span = max(bounds["x1"] - bounds["x0"], bounds["y1"] - bounds["y0"], start_cell)
-    levels = []
-    size = float(start_cell)
-    while size < span:
-        levels.append(size)
-        size *= growth
-    levels.append(None)
-
-    answers = []
-    for size in levels:
-        if size is None:
-            cells = edges.withColumns({"cx": F.lit(0), "cy": F.lit(0)})
-            probe = remaining.withColumns({"cx": F.lit(0), "cy": F.lit(0)})
-        else:
-            s = float(size)
-            cells = edges.withColumn(
-                "cx", F.explode(F.sequence(F.floor(F.least("ax", "bx") / s), F.floor(F.greatest("ax", "bx") / s)))
-            ).withColumn(
-                "cy", F.explode(F.sequence(F.floor(F.least("ay", "by") / s), F.floor(F.greatest("ay", "by") / s)))
-            )
-            offsets = F.array(*[F.lit(k) for k in (-1, 0, 1)])
-            probe = remaining.withColumn("cx", F.explode(F.transform(offsets, lambda k: F.floor(F.col(x) / s) + k))).withColumn(
-                "cy", F.explode(F.transform(offsets, lambda k: F.floor(F.col(y) / s) + k))
-            )
-        dist = segment_distance(F.col(x), F.col(y), F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"))
-        best = (
-            probe.join(cells.select("cx", "cy", F.col("key"), "ax", "ay", "bx", "by"), ["cx", "cy"])
-            .groupBy(point_key)
-            .agg(F.min(F.struct(dist.alias("distance"), F.col("key").alias(key))).alias("best"))
-            .select(point_key, "best.*")
+    spark = points.sparkSession
+    ship_package(spark)
+    edges = polygon_edges(regions, key, geometry).where(F.col("key").isNotNull())
+    located = points.select(point_key, F.col(x).alias("x"), F.col(y).alias("y")).where(_finite(F.col("x")) & _finite(F.col("y")))
+    n_blocks = math.ceil(edges.count() / block_edges)
+    if not n_blocks:
+        return located.select(point_key, F.lit(None).cast("string").alias(key), F.lit(None).cast("double").alias("distance"))
+    found = located.withColumns({"distance": F.lit(float("inf")), "key": F.lit("")})
+    kind = points.schema[point_key].dataType.simpleString()
+    for block in range(n_blocks):
+        own = edges.where(F.pmod(F.xxhash64("ax", "ay", "bx", "by"), F.lit(n_blocks)) == block).toPandas()
+        if own.empty:
+            continue
+        search = spark.sparkContext.broadcast(
+            OutlineSearch(own["key"].astype(str).to_numpy(object), own[["ax", "ay", "bx", "by"]].to_numpy(float))
         )
-        if size is not None:
-            best = best.where(F.col("distance") <= F.lit(float(size)))
-        best = best.checkpoint()
-        answers.append(best.select(point_key, key, "distance"))
-        if size is None:
-            break
-        remaining = remaining.join(best.select(point_key), point_key, "left_anti").checkpoint()
-    edges.unpersist()
-    result = answers[0]
-    for a in answers[1:]:
-        result = result.unionByName(a)
-    return result
+        found = found.mapInArrow(_nearest_in(search), f"`{point_key}` {kind}, x double, y double, distance double, key string")
+    return found.select(point_key, F.col("key").alias(key), "distance")
+
+
+def _nearest_in(search: Broadcast):
+    def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, px, py, distance, key = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            distance, key = distance.copy(), key.astype(object)
+            search.value.improve(px, py, distance, key)
+            columns = [*batch.columns[:3], pa.array(distance), pa.array(key, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
+
+    return improve

@@ -38,12 +38,17 @@ def tagged(
     tables_dir: str,
     keep: Sequence[str] = ("line_id",),
     counties: DataFrame | None = None,
+    prepared: str | None = None,
 ) -> DataFrame:
     """Tagged detections (cleaned records paired with containing counties).
 
     ``counties`` restricts the outlines, e.g. to one state; by default all
-    counties of ``tables_dir`` are used.
+    counties of ``tables_dir`` are used. ``prepared`` is the path of a stored
+    prepared table, whose rows are then taken instead of the raw records.
     """
+    if prepared is not None:
+        rows = spark.read.parquet(prepared)
+        return rows if counties is None else rows.join(counties.select(F.col("GEOID").alias("County")), "County", "left_semi")
     raw = read_raw(spark, tables_dir)
     if counties is None:
         counties = read_counties(spark, tables_dir)

@@ -89,19 +89,21 @@ def intensity_map(
     start: str = "2016-01-01",
     end: str = "2017-12-31",
     shapefile: str | None = None,
+    prepared: str | None = None,
 ) -> DataFrame:
     """Choropleth data: total intensity per county in an inclusive date range, with outlines.
 
     Writes the rows as one polygon shapefile layer (``fire_intensity``
     shortened to ``fire_inten``) at ``shapefile``, a fresh path by default;
     fails when that path exists. A malformed or reversed range is a
-    ``ValueError``.
+    ``ValueError``. With ``prepared``, the path of a stored prepared table,
+    that table's rows are mapped instead of the raw records.
     """
     from emberline.sources.shapefile import write_shapefile
 
     lo, hi = date_range(start, end)
     counties = read_counties(spark, tables_dir)
-    result = intensity_by_county(tagged(spark, tables_dir, counties=counties), counties, lo, hi)
+    result = intensity_by_county(tagged(spark, tables_dir, counties=counties, prepared=prepared), counties, lo, hi)
     result = result.persist()
     write_shapefile(result, shapefile or fresh_path(spark, "intensity_map"))
     return result
@@ -126,16 +128,17 @@ def monthly_intensity(
     name: str = "Ember Valley",
     state: str = "06",
     csv_path: str | None = None,
+    prepared: str | None = None,
 ) -> DataFrame:
     """Monthly total intensity of the one county with this name in this state.
 
     Only that county's outline is indexed, so the spatial join touches only
     points near it. Writes the series as CSV with a header at ``csv_path``
     (a fresh path by default). Fails with ``ValueError`` on an unknown or
-    ambiguous name.
+    ambiguous name. ``prepared`` works as in ``intensity_map``.
     """
     county = single_county(read_counties(spark, tables_dir), name, state)
-    series = monthly_series(tagged(spark, tables_dir, counties=county))
+    series = monthly_series(tagged(spark, tables_dir, counties=county, prepared=prepared))
     path = csv_path or fresh_path(spark, "monthly_intensity")
     write_csv(series, path)
     return spark.read.option("header", True).schema(series.schema).csv(path).orderBy("year_month")
@@ -181,15 +184,17 @@ def rank_counties(
     end: str = "2020-12-31",
     csv_path: str | None = None,
     display: bool = True,
+    prepared: str | None = None,
 ) -> DataFrame:
     """Rank one state's counties by total intensity in an inclusive date range.
 
     Only that state's outlines are indexed. Writes the whole ranking as one
     CSV file with a header and, with ``display``, prints the first 10 rows.
+    ``prepared`` works as in ``intensity_map``.
     """
     lo, hi = date_range(start, end)
     counties = read_counties(spark, tables_dir).where(F.col("STATEFP") == F.lit(state))
-    ranking = county_ranking(tagged(spark, tables_dir, counties=counties), counties, lo, hi).persist()
+    ranking = county_ranking(tagged(spark, tables_dir, counties=counties, prepared=prepared), counties, lo, hi).persist()
     write_csv_single(ranking, csv_path or fresh_path(spark, "rank_counties"))
     if display:
         ranking.show(10, truncate=False)

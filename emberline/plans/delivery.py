@@ -6,27 +6,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.operators.cleaning import COVARIATES, TEXT_FIELDS, clean_detections, county_index, tag_detections
+from emberline.functions.parsing import parse_iso_date
+from emberline.operators.cleaning import COVARIATES, clean_detections, county_index, tag_detections
 from emberline.session import fresh_path
-from emberline.sources.delimited import classify_lines, file_report, records_from_lines
+from emberline.sources.delimited import classify_lines, file_report, read_delivered_lines, records_from_lines
+from emberline.sources.shapefile import read_shapefile
 from emberline.sources.sinks import write_parquet
 from emberline.sources.tables import read_counties, read_lines
 
-# Columns of the table built from delivered files, in order.
-FILE_RECORD_COLUMNS = ["file_name", "line_no", *TEXT_FIELDS]
-
-
-def parse_delivered(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split delivered lines into parsed records and malformed lines.
-
-    Returns ``(records, malformed)``: records carry ``file_name, line_no``
-    and the 17 text fields; malformed lines carry ``file_name, line_no,
-    line``. Blank lines are in neither.
-    """
-    classified = classify_lines(lines)
-    records = records_from_lines(classified)
-    malformed = classified.where(F.col("kind") == "malformed").select("file_name", "line_no", "line")
-    return records, malformed
 
 
 def ingest_delivered_files(
@@ -57,18 +44,59 @@ def delivery_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return file_report(read_lines(spark, tables_dir))
 
 
-def prepare_from_files(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def _prepare(lines: DataFrame, counties: DataFrame, keep: list[str], output: str, quarantine: str) -> DataFrame:
+    """Write well-formed lines as tagged records to ``output`` and malformed ones to ``quarantine``."""
+    classified = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    malformed = classified.where(F.col("kind") == "malformed").select("file_name", "line_no", "line")
+    write_parquet(malformed, quarantine, mode="overwrite")
+    cleaned = clean_detections(records_from_lines(classified), keep=keep)
+    columns = [*keep, "x", "y", "acq_date", "frp", "acq_time", *COVARIATES, "County"]
+    write_parquet(tag_detections(cleaned, index=county_index(counties)).select(*columns), output, mode="overwrite")
+    classified.unpersist()
+    return lines.sparkSession.read.parquet(output)
+
+
+def prepare_from_files(
+    spark: SparkSession, tables_dir: str, output: str | None = None, quarantine_path: str | None = None
+) -> DataFrame:
     """The preparation job end to end from delivered files.
 
     Parses each file with its own header, reads numbers as the prepared
     table does, tags points with every county containing them and writes the
-    result as Parquet (replacing earlier output). Malformed lines never
-    reach the records.
+    result as Parquet, replacing earlier output. Malformed lines go to the
+    quarantine table.
     """
-    records, _ = parse_delivered(read_lines(spark, tables_dir))
-    cleaned = clean_detections(records, keep=("file_name", "line_no"))
-    tagged_rows = tag_detections(cleaned, index=county_index(read_counties(spark, tables_dir)))
-    columns = ["file_name", "line_no", "x", "y", "acq_date", "frp", "acq_time", *COVARIATES, "County"]
-    path = output or fresh_path(spark, "prepared_from_files")
-    write_parquet(tagged_rows.select(*columns), path, mode="overwrite")
-    return spark.read.parquet(path)
+    output, quarantine = output or fresh_path(spark, "prepared_from_files"), quarantine_path or fresh_path(spark, "quarantined_lines")
+    return _prepare(read_lines(spark, tables_dir), read_counties(spark, tables_dir), ["file_name", "line_no"], output, quarantine)
+
+
+def prepare_from_paths(
+    spark: SparkSession, files: str, counties: str, output: str | None = None, quarantine_path: str | None = None
+) -> DataFrame:
+    """The preparation job from a folder of tab-delimited files and a county shapefile, zipped or not.
+
+    Works as ``prepare_from_files`` does, without its two line columns. A
+    shapefile without a ``GEOID`` attribute is a ``ValueError``.
+    """
+    outlines = read_shapefile(spark, counties)
+    if "GEOID" not in outlines.columns:
+        raise ValueError(f"no GEOID attribute in {counties}")
+    output, quarantine = output or fresh_path(spark, "prepared_from_paths"), quarantine_path or fresh_path(spark, "quarantined_lines")
+    return _prepare(read_delivered_lines(spark, files), outlines, [], output, quarantine)
+
+
+def delivery_delay_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: its records, the dated ones, their earliest and latest date and the days between."""
+    lines = read_lines(spark, tables_dir)
+    day = parse_iso_date("acq_date")
+    dates = records_from_lines(classify_lines(lines), ["acq_date"]).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("records"), F.count(day).alias("dated"), F.min(day).alias("first_date"), F.max(day).alias("last_date")
+    )
+    return lines.select("file_name").distinct().join(dates, "file_name", "left").select(
+        "file_name",
+        F.coalesce("records", F.lit(0)).alias("records"),
+        F.coalesce("dated", F.lit(0)).alias("dated"),
+        "first_date",
+        "last_date",
+        F.datediff("last_date", "first_date").alias("spread_days"),
+    )

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,27 +49,22 @@ def upsert_prepared_detections(
 ) -> DataFrame:
     """Merge all raw records, in ``batches`` arrival-ordered batches, into a table holding each detection once.
 
-    Each merge writes a new version of the table (the stored keyed rows) and
-    the next merge reads it, so the job works the same on an existing table.
-    Returns the final rows without the key column.
+    The table at ``output`` may exist already; it is kept by acquisition
+    month, and a merge rewrites only the months in which it changes a row.
+    Copies of a detection share its date, so they meet in one month.
+    Returns the rows without the key column.
     """
     raw = read_raw(spark, tables_dir)
     counties = read_counties(spark, tables_dir)
-    base = output or fresh_path(spark, "upserted")
+    path = output or fresh_path(spark, "upserted")
     bounds = raw.agg(F.min("line_id").alias("lo"), F.max("line_id").alias("hi")).first()
-    lo, hi = bounds["lo"], bounds["hi"]
-    current = None
-    if lo is not None:
-        step = max(1, (hi - lo + batches) // batches)
-        for b in range(batches):
-            part = raw.where((F.col("line_id") >= lo + b * step) & (F.col("line_id") < lo + (b + 1) * step))
-            merged = merge_detections(current, tag_with_key(part, counties))
-            path = f"{base}/v={b:06d}"
-            merged.write.mode("overwrite").parquet(path)
-            current = spark.read.parquet(path)
-    if current is None:
-        current = merge_detections(None, tag_with_key(raw, counties))
-    return current.select(*UPSERT_COLUMNS)
+    lo, hi = bounds["lo"] or 0, bounds["hi"] or 0
+    step = max(1, (hi - lo + batches) // batches)
+    for b in range(batches):
+        part = raw.where((F.col("line_id") >= lo + b * step) & (F.col("line_id") < lo + (b + 1) * step))
+        rows = tag_with_key(part, counties).withColumn("part", month_part(F.col("acq_date")))
+        refresh_partitions(rows, path, merge_detections)
+    return spark.read.schema(rows.schema).parquet(path).select(*UPSERT_COLUMNS)
 
 
 def month_part(acq_date: F.Column) -> F.Column:
@@ -75,28 +72,40 @@ def month_part(acq_date: F.Column) -> F.Column:
     return year_month_label(parse_iso_date(acq_date))
 
 
-def refresh_partitions(new_rows: DataFrame, table_path: str) -> None:
-    """Rewrite exactly the month partitions that ``new_rows`` touch.
+def add_unseen(existing: DataFrame | None, arriving: DataFrame) -> DataFrame:
+    """All rows of both, a record and county seen twice kept once."""
+    rows = arriving if existing is None else existing.unionByName(arriving)
+    return rows.dropDuplicates(["line_id", "County"])
+
 
-    The touched partitions' current rows and the new rows are merged (a row
-    already present is kept once, so a rerun changes nothing), cut from
-    their lineage with a checkpoint, and written with dynamic partition
-    overwrite: partitions without new rows keep their files untouched.
+def refresh_partitions(
+    new_rows: DataFrame, table_path: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame] = add_unseen
+) -> None:
+    """Merge ``new_rows`` into the table at ``table_path``, rewriting only the month partitions that change.
+
+    ``merge`` combines the current rows of the months at hand with the new
+    rows. Months in which that brings no new row keep their files, so a
+    rerun writes nothing. The merged rows are cut from their lineage with a
+    checkpoint, because the overwrite replaces files they were read from.
     """
     spark = new_rows.sparkSession
-    touched = new_rows.select("part").distinct()
+    new_rows = new_rows.checkpoint()
     try:
         current = spark.read.schema(new_rows.schema).parquet(table_path)
-        # A null month is one partition too, so the match is null-safe.
-        in_touched = current.join(touched, current["part"].eqNullSafe(touched["part"]), "left_semi")
-        rows = in_touched.unionByName(new_rows)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        rows = new_rows
-    merged = rows.dropDuplicates(["line_id", "County"]).checkpoint()
+        changed = merge(None, new_rows)
+    else:
+        # A null month is one partition too, so months are matched null-safe.
+        touched = new_rows.select(F.col("part").alias("month")).distinct()
+        current = current.join(touched, F.col("part").eqNullSafe(F.col("month")), "left_semi")
+        merged = merge(current, new_rows).checkpoint()
+        months = merged.join(current, ["line_id", "County"], "left_anti").select(F.col("part").alias("month")).distinct()
+        changed = merged.join(months, F.col("part").eqNullSafe(F.col("month")), "left_semi").checkpoint()
     (
-        merged.write.mode("overwrite")
+        changed.repartition("part")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("part")
         .parquet(table_path)
@@ -109,27 +118,27 @@ def prepared_partition_refresh(
     cutoff: str | dt.datetime = "2021-01-01 00:00:00",
     output: str | None = None,
 ) -> DataFrame:
-    """Build the month-partitioned prepared table up to ``cutoff``, then refresh it with later arrivals.
+    """Bring the month-partitioned prepared table up to ``cutoff``, then refresh it with later arrivals.
 
     Records received after the cut-off, late ones included, rewrite only
-    the months they belong to. Returns the whole table after the refresh.
+    the months they belong to. Months that the table at ``output`` already
+    holds in full keep their files. Returns the whole table after the refresh.
     """
     raw = read_raw(spark, tables_dir)
-    counties = read_counties(spark, tables_dir)
-    index = county_index(counties)
+    index = county_index(read_counties(spark, tables_dir))
     path = output or fresh_path(spark, "prepared_by_month")
     if not isinstance(cutoff, dt.datetime):
         cutoff = dt.datetime.fromisoformat(str(cutoff))
     if cutoff.tzinfo is None:
         cutoff = cutoff.replace(tzinfo=dt.timezone.utc)
-    limit = F.lit(cutoff)
 
     def prepared(rows: DataFrame) -> DataFrame:
         tagged_rows = tag_detections(clean_detections(rows), index=index)
         return tagged_rows.select(*PREPARED_COLUMNS, month_part(F.col("acq_date")).alias("part"))
 
-    initial = prepared(raw.where(F.col("received_at") <= limit))
-    initial.write.mode("overwrite").partitionBy("part").parquet(path)
-    refresh_partitions(prepared(raw.where(F.col("received_at") > limit)), path)
+    later = F.col("received_at") > F.lit(cutoff)
+    refresh_partitions(prepared(raw.where(~later)), path)
+    rows = prepared(raw.where(later))
+    refresh_partitions(rows, path)
     # Read with the known schema so the month labels stay text.
-    return spark.read.schema(initial.schema).parquet(path).select(*PREPARED_COLUMNS, "part")
+    return spark.read.schema(rows.schema).parquet(path).select(*PREPARED_COLUMNS, "part")

@@ -25,17 +25,17 @@ from emberline.plans.core import county_month_features_of
 SETTING_NAMES = ["fitIntercept", "elasticNetParam", "regParam", "maxIter", "tol"]
 
 
-def tuned_model(spark: SparkSession, tables_dir: str, parallelism: int = 16) -> TunedModel:
-    """Cross-validated model for the tables as they are now.
+def tuned_model(spark: SparkSession, tables_dir: str, parallelism: int = 16, prepared: str | None = None) -> TunedModel:
+    """Cross-validated model for the tables as they are now, or for the stored table at ``prepared``.
 
     Tuning is deterministic (hash split, fixed folds, fixed grid order). The
     reports below take its result, to share one run.
     """
-    return tune_cross_validation(prepare_rows(_features(spark, tables_dir)), parallelism)
+    return tune_cross_validation(prepare_rows(_features(spark, tables_dir, prepared)), parallelism)
 
 
-def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return county_month_features_of(tagged(spark, tables_dir))
+def _features(spark: SparkSession, tables_dir: str, prepared: str | None = None) -> DataFrame:
+    return county_month_features_of(tagged(spark, tables_dir, prepared=prepared))
 
 
 def _split(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -101,10 +101,3 @@ def arrival_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("lateness") >= 8).alias("very_late"),
         F.max("lateness").cast("int").alias("max_lateness"),
     )
-
-
-def copies_of_earlier(raw: DataFrame) -> DataFrame:
-    """Raw records that are not the first arrival of their group of copies."""
-    firsts = first_arrivals(raw).select(F.col("line_id").alias("_first"))
-    return raw.join(firsts, raw["line_id"] == firsts["_first"], "left_anti")
-

@@ -112,3 +112,10 @@ def county_month_anomalies(spark: SparkSession, tables_dir: str, threshold: floa
         F.when((n >= 3) & (sd != 0), (F.col("total_fire_intensity") - mean) / sd).alias("z"),
     )
     return scored.withColumn("is_anomaly", F.col("z").isNotNull() & (F.abs("z") >= threshold))
+
+
+def county_fire_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per county and year: the first and last day with detections and the days between."""
+    days = dated(tagged(spark, tables_dir))
+    season = days.groupBy("County", F.year("day").alias("year")).agg(F.min("day").alias("first_date"), F.max("day").alias("last_date"))
+    return season.withColumn("season_days", F.datediff("last_date", "first_date"))

@@ -6,6 +6,7 @@ import re
 import tempfile
 import uuid
 
+import pyarrow.fs as pafs
 from pyspark.sql import SparkSession
 
 
@@ -30,6 +31,22 @@ def work_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the file system Spark resolves it to."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return target.makeQualified(system.getUri(), system.getWorkingDirectory()).toString()
+
+
+def file_system(path: str) -> tuple[pafs.FileSystem, str]:
+    """The file system of a qualified path and the path within it."""
+    if path.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + path[len("file:") :].lstrip("/")
+    if "://" in path:
+        return pafs.FileSystem.from_uri(path)
+    return pafs.LocalFileSystem(), path
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, not yet existing path under the work root, unique per call."""
     return f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

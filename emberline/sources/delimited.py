@@ -20,20 +20,15 @@ from emberline.operators.cleaning import TEXT_FIELDS
 BOM = "\ufeff"
 
 
-def read_delimited(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
-    """Delimited text files sharing one header, every column read as text."""
-    return spark.read.csv(path, sep=sep, header=True, inferSchema=False)
-
-
 def read_delivered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Files under ``path`` as ``file_name, line_no, line`` (1-based, without the ``\\n``).
+    """Files under ``path``, subfolders included, as ``file_name, line_no, line`` (1-based, without the ``\\n``).
 
-    Each file is read whole and split into lines, so line numbers are exact;
-    this suits delivered files of modest size.
+    ``file_name`` is the file's full path. Each file is read whole and split
+    into lines, so line numbers are exact; this suits delivered files of
+    modest size.
     """
-    files = spark.read.option("wholetext", True).text(path).select(
-        F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"), F.col("value")
-    )
+    reader = spark.read.options(wholetext=True, recursiveFileLookup=True)
+    files = reader.text(path).select(F.col("_metadata.file_path").alias("file_name"), "value")
     body = F.regexp_replace("value", r"\n$", "")
     return files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")).select(
         "file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line"

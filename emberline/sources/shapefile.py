@@ -25,8 +25,11 @@ storage as long as every executor can reach them.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import shutil
 import struct
 import uuid
+import zipfile
 from collections.abc import Iterator
 
 import pyarrow.fs as pafs
@@ -54,6 +57,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from emberline.session import file_system, fresh_path, qualified, ship_package
+
 POINT = StructType([StructField("x", DoubleType()), StructField("y", DoubleType())])
 OUTLINE = ArrayType(ArrayType(POINT))
 
@@ -71,17 +76,12 @@ REAL_DECIMALS = 15
 
 # ---------------------------------------------------------------- file system
 
-
-def _fs(path: str) -> tuple[pafs.FileSystem, str]:
-    if path.startswith("file:"):
-        return pafs.LocalFileSystem(), "/" + path[len("file:") :].lstrip("/")
-    if "://" in path:
-        return pafs.FileSystem.from_uri(path)
-    return pafs.LocalFileSystem(), path
+#: The files of a layer that the reader uses.
+LAYER_SUFFIXES = (".shp", ".shx", ".dbf", ".cpg")
 
 
 def path_exists(path: str) -> bool:
-    fs, p = _fs(path)
+    fs, p = file_system(path)
     return fs.get_file_info(p).type != pafs.FileType.NotFound
 
 
@@ -98,7 +98,7 @@ def _write_bytes(fs: pafs.FileSystem, path: str, data: bytes) -> None:
 
 def _layers(path: str) -> list[str]:
     """Base paths (without extension) of the layers at ``path``."""
-    fs, p = _fs(path)
+    fs, p = file_system(path)
     info = fs.get_file_info(p)
     prefix = path[: len(path) - len(p)]
     if info.type == pafs.FileType.File:
@@ -233,7 +233,7 @@ class ShapefileReader(DataSourceReader):
     def partitions(self):
         out = []
         for base in _layers(self.path):
-            fs, p = _fs(base)
+            fs, p = file_system(base)
             shx_len = fs.get_file_info(p + ".shx").size
             count = max(0, (shx_len - HEADER_BYTES) // 8)
             for first in range(0, count, self.records_per_partition):
@@ -243,7 +243,7 @@ class ShapefileReader(DataSourceReader):
     def read(self, partition: _LayerRange) -> Iterator[tuple]:
         if partition.stop <= partition.first:
             return
-        fs, base = _fs(partition.base)
+        fs, base = file_system(partition.base)
         index = _read_bytes(fs, base + ".shx", HEADER_BYTES + 8 * partition.first, 8 * (partition.stop - partition.first))
         head = _read_bytes(fs, base + ".dbf", 0, 32)
         (header_len, record_len) = struct.unpack("<HH", head[8:12])
@@ -377,7 +377,7 @@ class ShapefileWriter(DataSourceWriter):
             dbf += b" " + b"".join(_encode_value(v, k[0], w) for v, k, w in zip(values, kinds, widths))
         dbf += b"\x1a"
 
-        fs, base_dir = _fs(self.path)
+        fs, base_dir = file_system(self.path)
         fs.create_dir(base_dir, recursive=True)
         stem = f"part-{part:05d}"
         staged = f"{base_dir}/.{stem}-{uuid.uuid4().hex[:8]}"
@@ -390,7 +390,7 @@ class ShapefileWriter(DataSourceWriter):
         return _Written(files)
 
     def abort(self, messages) -> None:
-        fs, _ = _fs(self.path)
+        fs, _ = file_system(self.path)
         for m in messages:
             for f in getattr(m, "files", []) or []:
                 if fs.get_file_info(f).type == pafs.FileType.File:
@@ -414,7 +414,7 @@ class ShapefileDataSource(DataSource):
         bases = _layers(self.options["path"])
         if not bases:
             return StructType([StructField("geometry", OUTLINE)])
-        fs, base = _fs(bases[0])
+        fs, base = file_system(bases[0])
         head = _read_bytes(fs, base + ".dbf", 0, 32)
         (header_len,) = struct.unpack("<H", head[8:10])
         fields, _, _, _ = _dbf_fields(_read_bytes(fs, base + ".dbf", 0, header_len))
@@ -432,15 +432,34 @@ class ShapefileDataSource(DataSource):
 
 def register(spark: SparkSession) -> None:
     """Make ``format("shapefile")`` available in this session."""
-    from emberline.session import ship_package
-
     ship_package(spark)
     spark.dataSource.register(ShapefileDataSource)
 
 
+def unpack_layers(spark: SparkSession, path: str) -> str:
+    """Unpack the layers of a zip into a new folder that all executors see; ``ValueError`` when it holds none."""
+    target = qualified(spark, fresh_path(spark, "layers"))
+    fs, packed = file_system(qualified(spark, path))
+    to, folder = file_system(target)
+    to.create_dir(folder, recursive=True)
+    layers = 0
+    with fs.open_input_file(packed) as content, zipfile.ZipFile(content) as archive:
+        for member in archive.namelist():
+            stem, suffix = os.path.splitext(member)
+            if suffix.lower() in LAYER_SUFFIXES and not member.startswith("__MACOSX/"):
+                layers += suffix.lower() == ".shp"
+                name = stem.replace("/", "_") + suffix.lower()
+                with archive.open(member) as source, to.open_output_stream(f"{folder}/{name}") as copy:
+                    shutil.copyfileobj(source, copy)
+    if not layers:
+        raise ValueError(f"no shapefile layer in {path}")
+    return target
+
+
 def read_shapefile(spark: SparkSession, path: str, records_per_partition: int = 10000) -> DataFrame:
-    """Read a polygon layer (or a folder of layers) as attributes plus ``geometry``."""
+    """Read a polygon layer, a folder of layers or a zip of layers as attributes plus ``geometry``."""
     register(spark)
+    path = unpack_layers(spark, path) if path.lower().endswith(".zip") else qualified(spark, path)
     return (
         spark.read.format("shapefile")
         .option("recordsPerPartition", records_per_partition)
@@ -454,6 +473,7 @@ def write_shapefile(df: DataFrame, path: str, single_file: bool = True) -> None:
     ``single_file`` writes one layer through one task, which suits outline
     tables (one row per region). The outline column is found by type.
     """
+    path = qualified(df.sparkSession, path)
     if path_exists(path):
         raise FileExistsError(f"output path already exists: {path}")
     register(df.sparkSession)

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 RAW_DETECTIONS = "fire_points_raw"
 DELIVERED_LINES = "fire_lines"
 COUNTIES = "counties"
-STATES = "states"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -34,11 +33,6 @@ def read_counties(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, COUNTIES)
 
 
-def read_states(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """State codes and names."""
-    return read_table(spark, tables_dir, STATES)
-
-
 def read_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered tab-delimited files, one row per line."""
     return read_table(spark, tables_dir, DELIVERED_LINES)

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from emberline.functions.parsing import parse_iso_date
-from emberline.plans import core, delivery, maintenance, model, outlines, quality, series, sketches, spatial_checks
-from emberline.plans.common import tagged
+from emberline.operators.cleaning import clean_detections
+from emberline.plans import core, delivery, maintenance, model, outlines, profiles, quality, series, sketches, spatial_checks
+from emberline.plans.common import dated, tagged
+from emberline.sources.sql import sql_over_views
 
 
 def test_intensity_map_total_equals_qualifying_detections(spark, small_dir, scratch_dir):
@@ -97,8 +101,6 @@ def test_unmatched_and_tagged_cover_located_records(spark, mid_dir):
         .collect()
     }
     assert not unmatched & tagged_ids
-    from emberline.operators.cleaning import clean_detections
-
     with_coords = {
         r.line_id
         for r in clean_detections(spark.read.parquet(f"{mid_dir}/fire_points_raw.parquet"))
@@ -204,28 +206,75 @@ def test_delivery_report_balances(spark, small_dir):
     assert parsed.count() == report.agg(F.sum("records")).first()[0]
 
 
-def test_partition_refresh_equals_full_preparation_and_reruns_cleanly(spark, small_dir, scratch_dir):
+def _files(folder):
+    return {str(f.relative_to(folder)): f.stat().st_mtime_ns for f in Path(folder).rglob("*.parquet")}
+
+
+def test_partition_refresh_equals_full_preparation_and_a_rerun_keeps_every_file(spark, small_dir, scratch_dir):
     out = f"{scratch_dir}/months"
     table = maintenance.prepared_partition_refresh(spark, small_dir, output=out)
     prepared = core.prepare_detections(spark, small_dir, output=f"{scratch_dir}/prepared")
-    key = ["line_id", "County"]
-    first = {tuple(r) for r in table.select(*key).collect()}
-    assert first == {tuple(r) for r in prepared.select(*key).collect()}
-    again = maintenance.prepared_partition_refresh(spark, small_dir, output=out)
-    assert {tuple(r) for r in again.select(*key).collect()} == first
+    assert sorted(map(str, table.drop("part").collect())) == sorted(map(str, prepared.collect()))
+    before = _files(out)
+    maintenance.prepared_partition_refresh(spark, small_dir, output=out)
+    assert _files(out) == before
+
 
+def test_refresh_rewrites_only_the_months_of_new_rows(spark, scratch_dir):
+    out, schema = f"{scratch_dir}/months", "line_id long, County string, part string"
+    maintenance.refresh_partitions(spark.createDataFrame([(1, "a", "2019-01"), (2, "a", "2019-02"), (3, "b", None)], schema), out)
+    before = _files(out)
+    maintenance.refresh_partitions(spark.createDataFrame([(2, "a", "2019-02"), (3, "b", None), (4, "a", "2019-01")], schema), out)
+    after = _files(out)
+    kept = {x for x in before if "2019-01" not in x}
+    assert len(kept) == 2 and all(after[x] == before[x] for x in kept)
+    rows = spark.read.schema(schema).parquet(out).collect()
+    assert {tuple(r) for r in rows} == {(1, "a", "2019-01"), (4, "a", "2019-01"), (2, "a", "2019-02"), (3, "b", None)} and len(rows) == 4
 
-def test_upsert_keeps_one_record_per_detection_and_is_idempotent(spark, small_dir, scratch_dir):
-    from emberline.plans.maintenance import merge_detections, tag_with_key
 
+def test_upsert_gives_one_record_per_detection_in_any_batch_order(spark, small_dir, scratch_dir):
     raw = spark.read.parquet(f"{small_dir}/fire_points_raw.parquet")
     counties = spark.read.parquet(f"{small_dir}/counties.parquet")
-    once = merge_detections(None, tag_with_key(raw, counties))
-    twice = merge_detections(once, tag_with_key(raw, counties))
-    a = {(r.line_id, r.County) for r in once.collect()}
-    b = {(r.line_id, r.County) for r in twice.collect()}
-    assert a == b
-    per_detection = once.groupBy("detection").agg(F.countDistinct("line_id").alias("n"))
-    assert per_detection.where("n > 1").count() == 0
-    job = maintenance.upsert_prepared_detections(spark, small_dir, output=f"{scratch_dir}/ups")
-    assert {(r.line_id, r.County) for r in job.collect()} == a
+    keyed = maintenance.tag_with_key(raw, counties).withColumn("part", maintenance.month_part(F.col("acq_date"))).persist()
+    once = maintenance.merge_detections(None, keyed)
+    want = sorted((r.line_id, r.County) for r in once.collect())
+    assert once.groupBy("detection").agg(F.countDistinct("line_id").alias("n")).where("n > 1").count() == 0
+    late, early = keyed.where("line_id % 2 = 0"), keyed.where("line_id % 2 = 1")
+    for name, batches in (("a", (early, late)), ("b", (late, early, late))):
+        for batch in batches:
+            maintenance.refresh_partitions(batch, f"{scratch_dir}/{name}", maintenance.merge_detections)
+        assert sorted((r.line_id, r.County) for r in spark.read.parquet(f"{scratch_dir}/{name}").collect()) == want
+    # The job merges into the table that is there.
+    job = maintenance.upsert_prepared_detections(spark, small_dir, output=f"{scratch_dir}/a")
+    assert sorted((r.line_id, r.County) for r in job.collect()) == want
+
+
+def test_perimeter_report_counts_points_strictly_inside(spark, mid_dir):
+    report = {r.acq_date: r for r in profiles.sql_perimeter_report(spark, mid_dir).collect()}
+    ring = [(x, y) for x, y in profiles.PERIMETER[0]]
+    days = Counter()
+    for r in dated(clean_detections(spark.read.parquet(f"{mid_dir}/fire_points_raw.parquet"))).where("x IS NOT NULL AND y IS NOT NULL").collect():
+        crossings = sum(
+            (ay > r.y) != (by > r.y) and r.x < ax + (r.y - ay) * (bx - ax) / (by - ay) for (ax, ay), (bx, by) in zip(ring, ring[1:])
+        )
+        days[r.day] += crossings % 2
+    assert {k: v.detections for k, v in report.items()} == {k: v for k, v in days.items() if v} != {}
+
+
+def test_containment_in_sql_leaves_out_edges_and_holes(spark):
+    outline = "array(array({}), array({}))".format(
+        *(", ".join(f"make_point({x}, {y})" for x, y in ring) for ring in (((0, 0), (0, 4), (4, 4), (4, 0), (0, 0)), ((1, 1), (3, 1), (3, 3), (1, 3), (1, 1))))
+    )
+    cases = {(0.5, 0.5): True, (2, 2): False, (0, 2): False, (4, 4): False, (1, 2): False, (9, 1): False, ("null", 1): False}
+    query = "SELECT " + ", ".join(f"contains_point({outline}, make_point({x}, {y}))" for x, y in cases)
+    assert list(sql_over_views(spark, query).first()) == list(cases.values())
+
+
+def test_season_and_delivery_delay_follow_their_neighbours(spark, small_dir):
+    season = series.county_fire_season(spark, small_dir).groupBy("County").agg(F.min("first_date").alias("a"), F.max("last_date").alias("b"))
+    counts = core.county_detection_counts(spark, small_dir).where("first_date IS NOT NULL")
+    assert {tuple(r) for r in season.collect()} == {(r.GEOID, r.first_date, r.last_date) for r in counts.collect()}
+    delay = delivery.delivery_delay_by_file(spark, small_dir)
+    report = delivery.delivery_file_report(spark, small_dir)
+    assert {(r.file_name, r.records) for r in delay.collect()} == {(r.file_name, r.records) for r in report.collect()}
+    assert delay.where("spread_days < 0 OR dated > records OR (dated = 0) != (spread_days IS NULL)").count() == 0

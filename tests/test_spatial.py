@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from fractions import Fraction
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
-from emberline.operators.spatial import build_grid_index, join_points_in_polygons, point_status
+from emberline.operators.spatial import build_grid_index, join_points_in_polygons, nearest_polygon, point_status
 
 POINT = StructType([StructField("x", DoubleType()), StructField("y", DoubleType())])
 REGIONS = StructType([StructField("GEOID", StringType()), StructField("geometry", ArrayType(ArrayType(POINT)))])
@@ -171,3 +172,26 @@ def test_finite_filter_drops_bad_points(spark):
     pts = spark.createDataFrame([(1, float("inf"), 1.0), (2, 1.0, float("nan")), (3, 1.0, 1.0)], POINTS)
     got = join_points_in_polygons(pts, build_grid_index(regions, cell_size=1.0)).select(F.col("id")).collect()
     assert [r.id for r in got] == [3]
+
+
+def test_nearest_outline_equals_brute_force_in_any_number_of_blocks(spark):
+    regions = spark.createDataFrame(list(SHAPES.items()), REGIONS)
+    rng = random.Random(5)
+    pts = [(i, rng.uniform(-20, 60), rng.uniform(-20, 30)) for i in range(300)] + [(900, 0.0, 0.0), (901, 2.0, 2.0), (902, None, 1.0)]
+
+    def distance(rings, x, y):
+        found = []
+        for ring in rings:
+            for a, b in zip(ring, ring[1:]):
+                dx, dy = b["x"] - a["x"], b["y"] - a["y"]
+                length2 = dx * dx + dy * dy
+                t = min(1.0, max(0.0, ((x - a["x"]) * dx + (y - a["y"]) * dy) / length2)) if length2 else 0.0
+                found.append(math.hypot(x - a["x"] - t * dx, y - a["y"] - t * dy))
+        return min(found)
+
+    want = {i: min((round(distance(rings, x, y), 9), k) for k, rings in SHAPES.items() if rings) for i, x, y in pts if x is not None}
+    for block_edges in (1_000_000, 5):
+        rows = nearest_polygon(spark.createDataFrame(pts, POINTS), regions, point_key="id", block_edges=block_edges).collect()
+        assert {r.id: (round(r.distance, 9), r.GEOID) for r in rows} == want and len(rows) == len(want)
+    empty = nearest_polygon(spark.createDataFrame(pts, POINTS), regions.where("GEOID = 'none'"), point_key="id").collect()
+    assert len(empty) == len(want) and all(r.GEOID is None and r.distance is None for r in empty)
