@@ -8,11 +8,16 @@ compared by hashes of running sums, which give the hash of any stretch at once.
 A stretch is halved until its strings are all repeated or all single, so finding
 how far a match extends takes a logarithmic number of comparisons. Whatever
 hashes report as equal is compared byte by byte before anything is removed.
+
+A phrase in very many documents gives one anchor with very many surroundings.
+Those are never brought together: every stretch becomes a digest, and counts of
+equal digests decide which ranges to halve further.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +35,10 @@ ANCHOR_BYTES = 50
 REACH = REPEAT_BYTES - ANCHOR_BYTES
 #: Surroundings of anchors compared in one task, on average.
 GROUP_ROWS = 2_000
+#: An anchor found more often than this is judged by counts of digests, spread over all tasks.
+CROWD_ROWS = 20_000
+#: There, offsets are judged in ranges of these sizes, the last one by one.
+RANGE_STEPS = (64, 8, 1)
 
 _NONE = np.iinfo(np.uint64).max
 
@@ -157,21 +166,81 @@ def _codes(*columns: np.ndarray) -> np.ndarray:
     return codes
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def crowded_reach(contents: DataFrame) -> DataFrame:
+    """`repeated_reach` for anchors with any number of surroundings, one row per one that repeats a string.
+
+    Surroundings whose strings share nothing leave at the first count. Of those
+    with equal content in a range, all are repeated there, and one goes on to
+    be matched with others that agree in a part of it.
+    """
+    contents = store(contents, "crowded-surroundings")
+    waiting, width, found = contents.withColumn("low", F.lit(0)), REACH + 1, []
+    core, whole = ["anchor", "low", "common"], ["anchor", "low", "whole"]
+    for step in RANGE_STEPS:
+        parts = store(waiting.mapInArrow(_ranges(width, step), "anchor long, around long, low int, common binary, whole binary"), "ranges")
+        shared = parts.groupBy(*core).agg(F.count("*").alias("n"), (F.min("whole") < F.max("whole")).alias("differs")).where("n > 1").drop("n")
+        alive = store(parts.join(shared, core), "shared-ranges")
+        twice = alive.groupBy(*whole).agg(F.count("*").alias("n")).where("n > 1")
+        found.append(alive.join(twice, whole, "left_semi").groupBy("anchor", "around").agg(
+            F.least(F.max("low") + step - 1, F.lit(REACH)).alias("to_left"), (REPEAT_BYTES - F.min("low")).alias("to_right")
+        ))
+        going_on = alive.where("differs").groupBy(*whole).agg(F.min("around").alias("around")).drop("whole")
+        waiting, width = contents.join(going_on, ["anchor", "around"]), step
+    reaches = found[0]
+    for more in found[1:]:
+        reaches = reaches.unionByName(more)
+    return reaches.groupBy("anchor", "around").agg(*(F.max(x).cast("long").alias(x) for x in ("to_left", "to_right")))
+
+
+def _ranges(width: int, step: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Cut the `width` offsets from ``low`` on into ranges of `step`.
+
+    Each gets a digest of what its strings have in common and one of all they
+    cover. Surroundings that end within a range cover less; they count as
+    different from all others there.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = {"anchor": pa.int64(), "around": pa.int64(), "low": pa.int32(), "common": pa.binary(), "whole": pa.binary()}
+        for batch in batches:
+            found = []
+            for anchor, around, before, low, content in zip(*(batch.column(x).to_pylist() for x in ("anchor", "around", "before", "low", "content")), strict=True):
+                least, most = REPEAT_BYTES - (len(content) - before), min(before, REACH)
+                for first in range(low, min(low + width, most + 1), step):
+                    last = min(first + step - 1, REACH)
+                    if last < least:
+                        continue
+                    common = _digest(content[before - first : before + REPEAT_BYTES - last])
+                    complete = least <= first and last <= most
+                    whole = _digest(content[before - last : before + REPEAT_BYTES - first]) if complete else around.to_bytes(8, "little", signed=True)
+                    found.append((anchor, around, first, common, whole))
+            columns = zip(*found, strict=True) if found else [()] * len(kinds)
+            yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds.values(), strict=True)], list(kinds))
+
+    return cut
+
+
+def _digest(content: bytes) -> bytes:
+    return hashlib.blake2b(content, digest_size=16).digest()
+
+
+def repeated_spans(docs: DataFrame, crowd: int = CROWD_ROWS) -> DataFrame:
     """Per document the stretches (``start``, ``end`` in bytes) found elsewhere too; they may overlap."""
     places = store(anchors(docs), "anchors")
     seen = places.groupBy("anchor").agg(F.count("*").alias("n"), F.min("around").alias("least"), F.max("around").alias("most"))
-    twice = seen.where("n > 1").select("anchor", (F.col("least") < F.col("most")).alias("varies"))
+    twice = seen.where("n > 1").select("anchor", (F.col("least") < F.col("most")).alias("varies"), (F.col("n") > crowd).alias("crowded"))
     places = store(places.join(twice, "anchor"), "repeated-anchors")
-    around = places.groupBy("anchor", "around", "varies").agg(
+    around = places.groupBy("anchor", "around", "varies", "crowded").agg(
         F.count("*").alias("times"), *(F.first(x).alias(x) for x in ("doc_id", "version", "at"))
     )
     compared = around.where("varies")
-    groups = 1 + compared.count() // GROUP_ROWS
-    wanted = compared.groupBy("doc_id", "version").agg(F.collect_list(F.struct("at", "anchor", "around")).alias("places"))
-    texts = docs.join(wanted.withColumnsRenamed({"doc_id": "id", "version": "same"}), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("same")))
-    texts = texts.select("text", "places").mapInArrow(_surroundings, "anchor long, around long, before int, content binary")
-    reaches = texts.groupBy(F.pmod("anchor", F.lit(groups)).alias("group")).applyInArrow(_compare, "anchor long, around long, to_left long, to_right long")
+    sizes = {x.crowded: x["count"] for x in compared.groupBy("crowded").count().collect()}
+    groups = 1 + sizes.get(False, 0) // GROUP_ROWS
+    reaches = _contents(docs, compared.where("not crowded")).groupBy(F.pmod("anchor", F.lit(groups)).alias("group")).applyInArrow(
+        _compare, "anchor long, around long, to_left long, to_right long"
+    )
+    if sizes.get(True):
+        reaches = reaches.unionByName(crowded_reach(_contents(docs, compared.where("crowded"))))
     known = (
         around.join(reaches, ["anchor", "around"], "left")
         .where("times > 1 or to_left >= 0")
@@ -183,6 +252,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     )
 
 
+def _contents(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The bytes around each anchor of `places`, from the documents that hold them."""
+    wanted = places.groupBy("doc_id", "version").agg(F.collect_list(F.struct("at", "anchor", "around")).alias("places"))
+    texts = docs.join(wanted.withColumnsRenamed({"doc_id": "id", "version": "same"}), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("same")))
+    return texts.select("text", "places").mapInArrow(_surroundings, "anchor long, around long, before int, content binary")
+
+
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut out the bytes around each wanted anchor."""
     for texts in text_blocks(batches):
@@ -207,7 +283,7 @@ def _compare(rows: pa.Table) -> pa.Table:
     return pa.table({"anchor": rows.column("anchor"), "around": rows.column("around"), "to_left": reach[0], "to_right": reach[1]})
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, crowd: int = CROWD_ROWS) -> DataFrame:
     """Documents without any byte of a 400-byte string that also starts elsewhere.
 
     All copies go, the first included; repeats inside one document count, and
@@ -216,10 +292,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     removed stretches) and ``kept``, the remaining bytes, which may cut a
     character. Null counts as empty. Repeated rows are copies of each other, so
     they lose all text of 400 bytes and more. Other columns are ignored.
+
+    `crowd` only decides how common anchors are compared, not what is found.
     """
     doc_type = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("version", F.xxhash64("text"))
-    spans = repeated_spans(docs).groupBy("doc_id", "version").agg(F.array_distinct(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    spans = repeated_spans(docs, crowd).groupBy("doc_id", "version").agg(F.array_distinct(F.collect_list(F.struct("start", "end"))).alias("spans"))
     joined = docs.join(spans.withColumnsRenamed({"doc_id": "id", "version": "same"}), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("same")), "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ import pytest
 from emberline.llm.components import components
 from emberline.llm.line_dedup import CuckooFilter, add_documents, drop_repeated_lines, line_references, remove_documents
 from emberline.llm.near_duplicates import keep_one_of_each, near_duplicate_classes, signatures
-from emberline.llm.repeated_text import remove_repeats
+from emberline.llm.repeated_text import CROWD_ROWS, remove_repeats
 from tests.llm.samples import LOWER, ODD, documents, prose, words_of
 
 
@@ -25,15 +25,15 @@ def _kept_after_repeats(texts):
         yield np.frombuffer(x, np.uint8)[~gone].tobytes()
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_repeated_text_equals_brute_force(spark, seed):
+@pytest.mark.parametrize(("seed", "crowd"), [(0, CROWD_ROWS), (1, CROWD_ROWS), (2, 5), (3, 1), (4, 1)])
+def test_repeated_text_equals_brute_force(spark, seed, crowd):
     draw = random.Random(seed)
     passages = [prose(seed * 10 + i, 200) for i in range(3)]
     texts = list(ODD)
     for i in range(25):
         start = draw.randrange(600)
         texts.append(prose(i, 10) + draw.choice(passages)[start : start + draw.randint(300, 700)] + prose(i + 50, draw.randint(1, 90)))
-    found = {x.doc_id: bytes(x.kept) for x in remove_repeats(documents(spark, texts)).collect()}
+    found = {x.doc_id: bytes(x.kept) for x in remove_repeats(documents(spark, texts), crowd).collect()}
     assert [found[i] for i in range(len(texts))] == list(_kept_after_repeats(texts))
 
 
