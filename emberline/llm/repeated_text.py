@@ -297,7 +297,7 @@ def remove_repeats(docs: DataFrame, crowd: int = CROWD_ROWS) -> DataFrame:
     """
     doc_type = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("version", F.xxhash64("text"))
-    spans = repeated_spans(docs, crowd).groupBy("doc_id", "version").agg(F.array_distinct(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    spans = repeated_spans(docs, crowd).groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     joined = docs.join(spans.withColumnsRenamed({"doc_id": "id", "version": "same"}), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("same")), "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
