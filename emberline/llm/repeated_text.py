@@ -228,7 +228,8 @@ def repeated_spans(docs: DataFrame, crowd: int = CROWD_ROWS) -> DataFrame:
     """Per document the stretches (``start``, ``end`` in bytes) found elsewhere too; they may overlap."""
     places = store(anchors(docs), "anchors")
     seen = places.groupBy("anchor").agg(F.count("*").alias("n"), F.min("around").alias("least"), F.max("around").alias("most"))
-    twice = seen.where("n > 1").select("anchor", (F.col("least") < F.col("most")).alias("varies"), (F.col("n") > crowd).alias("crowded"))
+    # Stored, so that Spark can split the join where one anchor has a large part of all places.
+    twice = store(seen.where("n > 1").select("anchor", (F.col("least") < F.col("most")).alias("varies"), (F.col("n") > crowd).alias("crowded")), "anchor-counts")
     places = store(places.join(twice, "anchor"), "repeated-anchors")
     around = places.groupBy("anchor", "around", "varies", "crowded").agg(
         F.count("*").alias("times"), *(F.first(x).alias(x) for x in ("doc_id", "version", "at"))
