@@ -173,7 +173,6 @@ def crowded_reach(contents: DataFrame) -> DataFrame:
     with equal content in a range, all are repeated there, and one goes on to
     be matched with others that agree in a part of it.
     """
-    contents = store(contents, "crowded-surroundings")
     waiting, width, found = contents.withColumn("low", F.lit(0)), REACH + 1, []
     core, whole = ["anchor", "low", "common"], ["anchor", "low", "whole"]
     for step in RANGE_STEPS:
@@ -235,29 +234,30 @@ def repeated_spans(docs: DataFrame, crowd: int = CROWD_ROWS) -> DataFrame:
         F.count("*").alias("times"), *(F.first(x).alias(x) for x in ("doc_id", "version", "at"))
     )
     compared = around.where("varies")
-    sizes = {x.crowded: x["count"] for x in compared.groupBy("crowded").count().collect()}
-    groups = 1 + sizes.get(False, 0) // GROUP_ROWS
-    reaches = _contents(docs, compared.where("not crowded")).groupBy(F.pmod("anchor", F.lit(groups)).alias("group")).applyInArrow(
+    contents = store(_contents(docs, compared), "surroundings")
+    groups = 1 + contents.where("not crowded").count() // GROUP_ROWS
+    reaches = contents.where("not crowded").groupBy(F.pmod("anchor", F.lit(groups)).alias("group")).applyInArrow(
         _compare, "anchor long, around long, to_left long, to_right long"
     )
-    if sizes.get(True):
-        reaches = reaches.unionByName(crowded_reach(_contents(docs, compared.where("crowded"))))
+    crowded = contents.where("crowded")
+    if not crowded.isEmpty():
+        reaches = reaches.unionByName(crowded_reach(crowded))
     known = (
         around.join(reaches, ["anchor", "around"], "left")
         .where("times > 1 or to_left >= 0")
         .select("anchor", "around", F.when(F.col("times") > 1, REACH).otherwise(F.col("to_left")).alias("to_left"),
                 F.when(F.col("times") > 1, REPEAT_BYTES).otherwise(F.col("to_right")).alias("to_right"))
     )
-    return places.join(known, ["anchor", "around"]).select(
+    return places.join(store(known, "reaches"), ["anchor", "around"]).select(
         "doc_id", "version", F.greatest(F.col("at") - F.col("to_left"), F.lit(0)).alias("start"), (F.col("at") + F.col("to_right")).alias("end")
     )
 
 
 def _contents(docs: DataFrame, places: DataFrame) -> DataFrame:
     """The bytes around each anchor of `places`, from the documents that hold them."""
-    wanted = places.groupBy("doc_id", "version").agg(F.collect_list(F.struct("at", "anchor", "around")).alias("places"))
+    wanted = places.groupBy("doc_id", "version").agg(F.collect_list(F.struct("at", "anchor", "around", "crowded")).alias("places"))
     texts = docs.join(wanted.withColumnsRenamed({"doc_id": "id", "version": "same"}), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("same")))
-    return texts.select("text", "places").mapInArrow(_surroundings, "anchor long, around long, before int, content binary")
+    return texts.select("text", "places").mapInArrow(_surroundings, "anchor long, around long, before int, content binary, crowded boolean")
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -268,8 +268,8 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             data = texts.data[texts.offsets[i] : texts.offsets[i + 1]].tobytes()
             for x in places:
                 before = min(x["at"], REACH)
-                found.append((x["anchor"], x["around"], before, data[x["at"] - before : x["at"] + REPEAT_BYTES]))
-        kinds = {"anchor": pa.int64(), "around": pa.int64(), "before": pa.int32(), "content": pa.binary()}
+                found.append((x["anchor"], x["around"], before, data[x["at"] - before : x["at"] + REPEAT_BYTES], x["crowded"]))
+        kinds = {"anchor": pa.int64(), "around": pa.int64(), "before": pa.int32(), "content": pa.binary(), "crowded": pa.bool_()}
         yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*found, strict=True), kinds.values(), strict=True)], list(kinds))
 
 
