@@ -12,6 +12,12 @@ drawn.
 Signatures are cut into bands. Documents sharing a band are compared exactly
 with one of them, a different one for each band, and the links found form
 classes. Exact copies are folded into one document before.
+
+Boilerplate can put many documents in a band that are unlike the one they are
+compared with, yet contain near copies of each other. Where a band still holds
+several classes, its documents are matched by their rarest shingles: two
+similar documents differ in so few shingles that they share one of those, while
+documents that have only boilerplate in common do not.
 """
 
 from __future__ import annotations
@@ -21,10 +27,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberline.llm.bytespans import Texts, owners, scramble, text_blocks
+from emberline.llm.bytespans import Texts, owners, ragged, scramble, text_blocks
 from emberline.llm.components import components, store
 from emberline.llm.decontamination import Words
 from emberline.session import ship_package
@@ -170,6 +176,47 @@ def _similarities(left: Texts, right: Texts) -> list[float]:
     return found
 
 
+def undecided_documents(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """Documents (``doc``, ``class``) that share a band with one of another class they were not compared with."""
+    placed = buckets.join(roots, buckets["doc"] == roots["node"], "left").select("key", "doc", F.coalesce("root", "doc").alias("class"))
+    mixed = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    return placed.join(mixed, "key", "left_semi").select("doc", "class").distinct()
+
+
+def pairs_by_rare_shingles(undecided: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of different classes, among them every pair with a similarity of `SIMILARITY` or more.
+
+    Shingles are ordered from rare to common, the n-th repetition in a text
+    being a shingle of its own. Texts of x and y shingles are similar if they
+    share at least 4/9 (x + y). The first one they share then has that many
+    from its place on, in both.
+    """
+    texts = docs.select("doc_id", "text").join(undecided, docs["doc_id"] == undecided["doc"]).select("doc", "class", F.xxhash64("text").alias("copy"), "text")
+    kind = undecided.schema["doc"].dataType.simpleString()
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            kinds, counts, bounds = weighted_shingles(Words.of(block))
+            text, repeated = np.repeat(owners(bounds), counts), ragged(np.zeros(len(counts), np.int64), counts)
+            shingles = scramble(np.repeat(kinds, counts) + repeated.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+            rows = block.rows.select(["doc", "class", "copy"]).take(pa.array(text))
+            size = np.bincount(text, minlength=len(block))[text]
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(size), pa.array(shingles.view(np.int64))], ["doc", "class", "copy", "size", "shingle"])
+
+    held = texts.mapInArrow(spread, f"doc {kind}, class {kind}, copy long, size long, shingle long")
+    # A shingle of one class only leads to no pair; it still counts in the size, as one of the rarest.
+    shared = held.groupBy("shingle").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    text = Window.partitionBy("doc", "copy")
+    placed = held.join(shared.select("shingle", "n"), "shingle").select(
+        "*", (F.col("size") - F.count("*").over(text) + F.row_number().over(text.orderBy("n", "shingle"))).alias("place")
+    )
+    rare = store(placed.where("5 * (size - place + 1) >= 4 * size").select("doc", "class", "size", "shingle", "place"), "rare-shingles")
+    one, other = (rare.select("shingle", *(F.col(x).alias(f"{x}_{side}") for x in ("doc", "class", "size", "place"))) for side in "ab")
+    enough = "9 * least(size_a - place_a + 1, size_b - place_b + 1) >= 4 * (size_a + size_b)"
+    met = one.join(other, "shingle").where("class_a <> class_b and doc_a > doc_b").where(enough)
+    return met.select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")).distinct()
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """The class of every document: the smallest ``doc_id`` it is linked to, directly or through others.
 
@@ -187,7 +234,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     members = distinct.select("doc", F.posexplode("bands").alias("band", "key"))
     # Each band has its own order of documents, so one pair meets several third documents.
     hubs = members.groupBy("key").agg(F.min_by("doc", F.xxhash64("doc", "band")).alias("hub"), F.count("*").alias("n")).where("n > 1").select("key", "hub")
-    pairs = store(members.join(hubs, "key").where("doc <> hub").select(F.greatest("doc", "hub").alias("a"), F.least("doc", "hub").alias("b")).distinct(), "pairs")
+    buckets = store(members.join(hubs, "key").where("doc <> hub").select("key", "doc", "hub"), "buckets")
+    pairs = store(buckets.select(F.greatest("doc", "hub").alias("a"), F.least("doc", "hub").alias("b")).distinct(), "pairs")
     # One comparison joins most documents to their class; others are needed only between classes.
     first = pairs.groupBy("a").agg(F.min("b").alias("b"))
     links = store(similar_pairs(first, docs), "links")
@@ -196,7 +244,14 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     apart = pairs.join(root_of["a"], "a", "left").join(root_of["b"], "b", "left").where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b"))
     more = store(similar_pairs(apart.select("a", "b").join(first, ["a", "b"], "left_anti"), docs), "links")
     if not more.isEmpty():
-        roots = components(links.unionByName(more))
+        links = links.unionByName(more)
+        roots = components(links)
+    undecided = store(undecided_documents(buckets, roots), "undecided")
+    if not undecided.isEmpty():
+        candidates = store(pairs_by_rare_shingles(undecided, docs), "pairs")
+        found = store(similar_pairs(candidates.join(pairs, ["a", "b"], "left_anti"), docs), "links")
+        if not found.isEmpty():
+            roots = components(links.unionByName(found))
     classes = distinct.join(roots, distinct["doc"] == roots["node"], "left").select("words", F.coalesce("root", "doc").alias("class"))
     return signed.select("doc_id", "words").join(classes, "words", "left").select("doc_id", F.coalesce("class", "doc_id").alias("class_id"))
 

@@ -90,6 +90,14 @@ def test_classes_equal_brute_force(spark):
     assert {x.doc_id for x in keep_one_of_each(docs).collect()} == set(root)
 
 
+def test_near_copies_among_documents_full_of_boilerplate(spark):
+    # 442 of 500 words are common to all documents (similarity 0.78); two neighbours share 12 more (0.82).
+    shared = prose(1000, 442)
+    texts = [f"{shared} {prose(2000 + i // 2, 12)} {prose(3000 + i, 46)}" for i in range(400)]
+    found = {x.doc_id: x.class_id for x in near_duplicate_classes(documents(spark, texts)).collect()}
+    assert found == {i: i - i % 2 for i in range(400)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(100, 140)] + [(7, 9), (9, 7)], "a long, b long")
     assert {x.node: x.root for x in components(links).collect() if x.node != x.root} == {i: 100 for i in range(101, 141)} | {9: 7}
