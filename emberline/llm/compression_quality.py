@@ -23,7 +23,7 @@ from emberline.sources.tables import read_table
 DOCUMENT_BANDS = ((256, 0.0, 3.0), (1024, 1.1, 3.0), (4096, 1.35, 3.5), (16384, 1.45, 4.0), (float("inf"), 1.5, 5.0))
 CHUNK_BYTES = 4096
 CHUNK_BAND = (1.35, 3.5)
-#: A document goes when at least this share of its whole chunks lies outside the band.
+#: A document goes when chunks outside the band make up at least this share of its bytes.
 BAD_CHUNK_SHARE = 0.25
 LEVEL = 3
 
@@ -63,7 +63,11 @@ def repeated_lines(texts: Texts, is_word: np.ndarray) -> np.ndarray:
 
 
 def compression_ratios(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Per text: bytes over compressed bytes, and the share of whole chunks outside the chunk band."""
+    """Per text: bytes over compressed bytes, and the share of its bytes in chunks outside the chunk band.
+
+    A text longer than one chunk is judged to its end: its last bytes are
+    judged as part of its final `CHUNK_BYTES` bytes.
+    """
     packer = zstandard.ZstdCompressor(level=LEVEL)
     whole, bad = np.ones(len(texts)), np.zeros(len(texts))
     content = memoryview(np.ascontiguousarray(texts.data))
@@ -72,10 +76,11 @@ def compression_ratios(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         if start == end:
             continue
         whole[i] = (end - start) / len(packer.compress(content[start:end]))
-        cuts = range(start, end - CHUNK_BYTES + 1, CHUNK_BYTES)
-        if len(cuts) > 1:
-            parts = [CHUNK_BYTES / len(packer.compress(content[x : x + CHUNK_BYTES])) for x in cuts]
-            bad[i] = sum(not low <= x <= high for x in parts) / len(parts)
+        if end - start > CHUNK_BYTES:
+            for cut in range(start, end, CHUNK_BYTES):
+                first = min(cut, end - CHUNK_BYTES)
+                if not low <= CHUNK_BYTES / len(packer.compress(content[first : first + CHUNK_BYTES])) <= high:
+                    bad[i] += min(CHUNK_BYTES, end - cut) / (end - start)
     return whole, bad
 
 

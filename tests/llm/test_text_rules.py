@@ -29,6 +29,17 @@ def test_quality_measures_and_verdicts(spark):
     assert [x.text for x in keep_good_documents(documents(spark, texts)).collect()] == [texts[len(ODD)]]
 
 
+def test_bad_part_of_a_short_text_or_at_its_end(spark):
+    # Made-up junk: random bytes as text after prose.
+    noise = base64.b64encode(random.Random(2).randbytes(6000)).decode()
+    noise = " ".join(noise[i : i + 60] for i in range(0, len(noise), 60))
+    good = prose(5, 4000)
+    texts = [good[:4097] + noise[:4000], good[:8192] + noise[:4000], good[:8097], good[:12192]]
+    found = {x.doc_id: x for x in quality_report(documents(spark, texts)).collect()}
+    assert [found[i].kept for i in range(4)] == [False, False, True, True]
+    assert [round(found[i].bad_chunk_share, 3) for i in range(4)] == [round(4001 / 8097, 3), round(4000 / 12192, 3), 0, 0]
+
+
 def test_language_of_unseen_texts(spark):
     letters = {"aa": "abcdefgh", "bb": "ghijklmno", "cc": "éèàpqrst"}
     rows = [(i, prose(i, 40, letters[x]), x, None, None, None, None, None) for i in range(150) for x in [sorted(letters)[i % 3]]]
