@@ -62,6 +62,22 @@ def test_license_names_and_changed_notices(spark):
     assert all(found[i].n_words == len(words_of(x)) for i, x in enumerate(texts)) and len(found) == len(texts)
 
 
+def test_notices_of_related_licenses_are_told_apart(spark):
+    program = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
+    work = "This work is licensed under a Creative Commons Attribution"
+    texts = {
+        f"{work}-NonCommercial-NoDerivatives 4.0 International License.": "cc-by-nc-nd",
+        f"{work}-ShareAlike 4.0 International License.": "cc-by-sa",
+        f"{work} 4.0 International License.": "cc-by",
+        f"{program} Affero General Public License": "agpl",
+        f"{program} General Public License": "gpl",
+        f"{program} Sample General Public License": "",
+        "Permission is hereby not granted, free of charge, to any person obtaining a copy of this software and associated documentation files": "",
+    }
+    found = {x.doc_id: x.labels for x in scan_licenses(documents(spark, list(texts))).collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_contamination_equals_brute_force(spark):
     items = [prose(90, 30), prose(91, 13), "short item here", "x", None, ""]
     texts = [*ODD, prose(1, 60) + " " + items[0].upper(), items[1], "a short, ITEM: here", prose(2, 500) + " " + items[1], prose(3, 40)]
