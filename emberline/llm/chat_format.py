@@ -24,7 +24,8 @@ from emberline.session import ship_package
 Message = tuple[str, str]
 Render = Callable[[list[Message]], str]
 
-#: A longer conversation is rendered in sections of so many turns, each after its predecessor's last turn.
+#: Where a template writes every turn without looking at others, a longer conversation is rendered in sections of so
+#: many turns, each after its predecessor's last turn.
 SECTION_TURNS = 16
 
 _CONTROL = re.compile(r"<(\\*)\|")
@@ -60,12 +61,13 @@ class Section:
     """The turns rendered together so far, and the frames that the template puts around texts."""
 
     render: Render
+    separate_turns: bool = False
     messages: list[Message] = field(default_factory=list)
     output: str = ""
 
     def add(self, role: str, text: str) -> tuple[str, int, int, bool]:
         """Render one more turn: what it adds, where its text lies in that, and whether earlier output changed."""
-        if len(self.messages) >= SECTION_TURNS:
+        if self.separate_turns and len(self.messages) >= SECTION_TURNS:
             self.messages = self.messages[-1:]
             self.output = self.render(self.messages)
         before, earlier = self.output, list(self.messages)
@@ -79,7 +81,7 @@ class Section:
         return self.output[start:], max(0, head - start), len(self.output) - tail - start, rewrites
 
 
-def format_conversations(conversations: DataFrame, render: Render = render_turns) -> DataFrame:
+def format_conversations(conversations: DataFrame, render: Render = render_turns, separate_turns: bool | None = None) -> DataFrame:
     """Render every conversation; one row per turn, in order within each partition.
 
     ``formatted`` is what the turn adds to the training text, and
@@ -90,9 +92,16 @@ def format_conversations(conversations: DataFrame, render: Render = render_turns
 
     Turns are ordered by ``turn``, then role and text; repeated turns are
     rendered each. A null role or text counts as empty, and rows with a null
-    ``conv_id`` form one conversation. Turns stream through a task in order, so
-    a conversation of any length needs the memory of one section.
+    ``conv_id`` form one conversation.
+
+    A template sees the whole conversation up to each turn, so the work grows
+    with the square of the number of turns. `separate_turns` declares that it
+    writes every turn the same whatever the others are, as the default template
+    does; a conversation of any length then needs the time and memory of short
+    sections.
     """
+    if separate_turns is None:
+        separate_turns = render is render_turns
     ship_package(conversations.sparkSession)
     turns = conversations.select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
@@ -100,12 +109,12 @@ def format_conversations(conversations: DataFrame, render: Render = render_turns
     ordered = turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, section = object(), Section(render)
+        current, section = object(), Section(render, separate_turns)
         for batch in batches:
             found = []
             for conv, role, text in zip(*(batch.column(x).to_pylist() for x in ("conv_id", "role", "text")), strict=True):
                 if conv != current:
-                    current, section = conv, Section(render)
+                    current, section = conv, Section(render, separate_turns)
                 found.append((*section.add(role, text), role == "assistant"))
             formatted, starts, ends, rewrites, in_loss = zip(*found, strict=True) if found else [()] * 5
             yield pa.RecordBatch.from_arrays(

@@ -121,3 +121,14 @@ def test_a_template_that_rewrites_history_is_reported(spark):
 
     table = spark.createDataFrame([(1, 0, "user", "first"), (1, 1, "assistant", "second")], "conv_id long, turn long, role string, text string")
     assert [x.rewrites for x in format_conversations(table, last_only).orderBy("turn").collect()] == [False, True]
+
+
+def test_a_template_sees_the_whole_conversation(spark):
+    def shortens_late(messages):
+        assert messages[0][0] == "system"
+        return "".join(f"[{'...' if i == 1 and len(messages) > 20 else text}]" for i, (_, text) in enumerate(messages))
+
+    # Made-up turns.
+    turns = [(1, i, "user" if i else "system", f"turn {i}") for i in range(25)]
+    found = format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), shortens_late)
+    assert [x.turn for x in found.collect() if x.rewrites] == [20]
