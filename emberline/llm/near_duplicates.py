@@ -10,14 +10,17 @@ thousand times needs ten processes, and only points early enough to matter are
 drawn.
 
 Signatures are cut into bands. Documents sharing a band are compared exactly
-with one of them, a different one for each band, and the links found form
-classes. Exact copies are folded into one document before.
+with two of them: the one that shares the most bands with others, which finds
+the original in a group of its variants, and one drawn anew for each band. The
+links found form classes. Exact copies are folded into one document before.
 
-Boilerplate can put many documents in a band that are unlike the one they are
+Boilerplate can put many documents in a band that are unlike those they are
 compared with, yet contain near copies of each other. Where a band still holds
-several classes, its documents are matched by their rarest shingles: two
-similar documents differ in so few shingles that they share one of those, while
-documents that have only boilerplate in common do not.
+several classes, each shingle among the rarest fifth of a document serves as
+one more band: two similar documents differ in so few shingles that they share
+one of those, while documents that have only boilerplate in common do not.
+Every document is compared a bounded number of times for each band or shingle,
+so the work grows with the corpus and not with the square of a group.
 """
 
 from __future__ import annotations
@@ -176,6 +179,24 @@ def _similarities(left: Texts, right: Texts) -> list[float]:
     return found
 
 
+def band_pairs(distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs to compare, at most two per document and band, and the bands that documents share.
+
+    `distinct` has ``doc`` and its ``bands``. The pairs are ``a`` > ``b`` with
+    ``n``, how many bands led to them; the bands are ``key`` and ``doc``.
+    """
+    members = distinct.select("doc", F.posexplode("bands").alias("band", "key"))
+    sizes = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    shared = store(members.join(sizes, "key"), "shared-bands")
+    popular = shared.groupBy("doc").agg(F.sum("n").alias("weight"))
+    hubs = shared.join(popular, "doc").groupBy("key").agg(
+        F.max_by("doc", F.struct("weight", "doc")).alias("central"), F.min_by("doc", F.xxhash64("doc", "band")).alias("drawn")
+    )
+    met = shared.join(hubs, "key").select("doc", F.explode(F.array_distinct(F.array("central", "drawn"))).alias("hub")).where("doc <> hub")
+    pairs = met.groupBy(F.greatest("doc", "hub").alias("a"), F.least("doc", "hub").alias("b")).agg(F.count("*").alias("n"))
+    return store(pairs, "pairs"), shared.select("key", "doc")
+
+
 def undecided_documents(buckets: DataFrame, roots: DataFrame) -> DataFrame:
     """Documents (``doc``, ``class``) that share a band with one of another class they were not compared with."""
     placed = buckets.join(roots, buckets["doc"] == roots["node"], "left").select("key", "doc", F.coalesce("root", "doc").alias("class"))
@@ -184,12 +205,14 @@ def undecided_documents(buckets: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def pairs_by_rare_shingles(undecided: DataFrame, docs: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of different classes, among them every pair with a similarity of `SIMILARITY` or more.
+    """Pairs (``a``, ``b``) of different classes that share one of their rarest shingles, at most two per document and shingle.
 
     Shingles are ordered from rare to common, the n-th repetition in a text
     being a shingle of its own. Texts of x and y shingles are similar if they
     share at least 4/9 (x + y). The first one they share then has that many
-    from its place on, in both.
+    from its place on, in both. The documents that hold a shingle there are
+    compared with two of them, different ones for every shingle; where only
+    two or three hold it, these are all pairs.
     """
     texts = docs.select("doc_id", "text").join(undecided, docs["doc_id"] == undecided["doc"]).select("doc", "class", F.xxhash64("text").alias("copy"), "text")
     kind = undecided.schema["doc"].dataType.simpleString()
@@ -211,10 +234,11 @@ def pairs_by_rare_shingles(undecided: DataFrame, docs: DataFrame) -> DataFrame:
         "*", (F.col("size") - F.count("*").over(text) + F.row_number().over(text.orderBy("n", "shingle"))).alias("place")
     )
     rare = store(placed.where("5 * (size - place + 1) >= 4 * size").select("doc", "class", "size", "shingle", "place"), "rare-shingles")
-    one, other = (rare.select("shingle", *(F.col(x).alias(f"{x}_{side}") for x in ("doc", "class", "size", "place"))) for side in "ab")
-    enough = "9 * least(size_a - place_a + 1, size_b - place_b + 1) >= 4 * (size_a + size_b)"
-    met = one.join(other, "shingle").where("class_a <> class_b and doc_a > doc_b").where(enough)
-    return met.select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")).distinct()
+    text, place = F.struct("doc", "class", "size", "place"), F.xxhash64("doc", "shingle")
+    hubs = rare.groupBy("shingle").agg(F.min_by(text, place).alias("one"), F.max_by(text, place).alias("other"))
+    met = rare.join(hubs, "shingle").withColumn("hub", F.explode(F.array("one", "other"))).where("class <> hub.class")
+    met = met.where("9 * least(size - place + 1, hub.size - hub.place + 1) >= 4 * (size + hub.size)")
+    return met.select(F.greatest("doc", "hub.doc").alias("a"), F.least("doc", "hub.doc").alias("b")).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -231,13 +255,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         signed.where("words is not null and doc_id is not null").groupBy("words").agg(F.min("doc_id").alias("doc"), F.min_by("bands", "doc_id").alias("bands")),
         "distinct-documents",
     )
-    members = distinct.select("doc", F.posexplode("bands").alias("band", "key"))
-    # Each band has its own order of documents, so one pair meets several third documents.
-    hubs = members.groupBy("key").agg(F.min_by("doc", F.xxhash64("doc", "band")).alias("hub"), F.count("*").alias("n")).where("n > 1").select("key", "hub")
-    buckets = store(members.join(hubs, "key").where("doc <> hub").select("key", "doc", "hub"), "buckets")
-    pairs = store(buckets.select(F.greatest("doc", "hub").alias("a"), F.least("doc", "hub").alias("b")).distinct(), "pairs")
+    pairs, buckets = band_pairs(distinct)
     # One comparison joins most documents to their class; others are needed only between classes.
-    first = pairs.groupBy("a").agg(F.min("b").alias("b"))
+    first = pairs.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
     links = store(similar_pairs(first, docs), "links")
     roots = components(links)
     root_of = {x: roots.select(F.col("node").alias(x), F.col("root").alias(f"root_{x}")) for x in ("a", "b")}

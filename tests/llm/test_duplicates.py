@@ -5,10 +5,18 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from emberline.llm.components import components
 from emberline.llm.line_dedup import CuckooFilter, add_documents, drop_repeated_lines, line_references, remove_documents
-from emberline.llm.near_duplicates import keep_one_of_each, near_duplicate_classes, signatures
+from emberline.llm.near_duplicates import (
+    band_pairs,
+    keep_one_of_each,
+    near_duplicate_classes,
+    pairs_by_rare_shingles,
+    signatures,
+    signed_documents,
+)
 from emberline.llm.repeated_text import CROWD_ROWS, remove_repeats
 from tests.llm.samples import LOWER, ODD, documents, prose, words_of
 
@@ -98,6 +106,34 @@ def test_near_copies_among_documents_full_of_boilerplate(spark):
     assert found == {i: i - i % 2 for i in range(400)}
 
 
+def _variants(count: int) -> list[str]:
+    """An original of 100 words and texts that differ from it in two words: 0.81 similar to it, under 0.8 to each other."""
+    draw, original = random.Random(count), prose(5000, 100).split()
+    texts = [" ".join(original)]
+    for i in range(count):
+        one, other = draw.randrange(5, 45), draw.randrange(55, 95)
+        texts.append(" ".join(f"new{i}" if at in (one, other) else word for at, word in enumerate(original)))
+    return texts
+
+
+def test_variants_meet_their_original(spark):
+    found = near_duplicate_classes(documents(spark, _variants(600))).collect()
+    assert sum(x.class_id == 0 for x in found) >= 0.99 * len(found)
+
+
+def test_compared_pairs_grow_with_the_group(spark):
+    counts = []
+    for size in (300, 1200):
+        docs = documents(spark, _variants(size)[1:])
+        signed = signed_documents(docs)
+        pairs, buckets = band_pairs(signed.select(F.col("doc_id").alias("doc"), "bands"))
+        single = docs.select(F.col("doc_id").alias("doc"), F.col("doc_id").alias("class"))
+        counts.append((pairs.count(), pairs_by_rare_shingles(single, docs).count()))
+        assert buckets.count() <= 32 * size
+    (bands, rare), (more_bands, more_rare) = counts
+    assert more_bands < 5 * bands and more_rare < 5 * rare
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(100, 140)] + [(7, 9), (9, 7)], "a long, b long")
     assert {x.node: x.root for x in components(links).collect() if x.node != x.root} == {i: 100 for i in range(101, 141)} | {9: 7}
