@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.llm.bytespans import LOWER_CASE, LOWER_WORD, SpanHashes, Texts, owners, ragged, runs, scramble, text_blocks, totals
+from emberline.llm.components import store
 from emberline.session import ship_package
 from emberline.sources.tables import read_table
 
@@ -131,16 +133,18 @@ def _words(text: str) -> list[bytes]:
     return [words.data[a:b].tobytes() for a, b in zip(words.starts, words.ends, strict=True)]
 
 
-def _benchmark_blocks(docs: DataFrame, benchmark: DataFrame) -> Iterator[Windows]:
-    """The benchmark in blocks of bounded size, each with its rarest shingles chosen."""
+def _block_count(benchmark: DataFrame) -> int:
+    """In how many blocks of bounded size the benchmark is handled."""
+    return 1 + (benchmark.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS
+
+
+def _benchmark_block(docs: DataFrame, benchmark: DataFrame, block: int, blocks: int) -> Windows:
+    """One block of the benchmark with its rarest shingles chosen."""
     items = benchmark.where(F.col("text").isNotNull()).select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text")
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = 1 + chars // BLOCK_CHARS
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
-        windows = Windows([(x.item, x.text) for x in part.collect()])
-        windows.keep_rarest(_corpus_counts(docs, windows))
-        yield windows
+    part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
+    windows = Windows([(x.item, x.text) for x in part.collect()])
+    windows.keep_rarest(_corpus_counts(docs, windows))
+    return windows
 
 
 def _corpus_counts(docs: DataFrame, windows: Windows) -> dict[tuple[int, int], int]:
@@ -190,13 +194,24 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     null item id is listed as an empty string. A null text has no words.
     Repeated rows and null ids are kept as they are; other columns are ignored.
     """
-    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-    parts = [_hits(rows, windows) for windows in _benchmark_blocks(docs, benchmark)]
-    found = parts[0]
-    for part in parts[1:]:
-        found = found.unionByName(part)
-    if len(parts) > 1:
-        found = found.groupBy("doc_id", "row", "n_words").agg(
+    return _row_contamination(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")), benchmark)
+
+
+def _row_contamination(rows: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """`contamination` of numbered rows.
+
+    A benchmark of one block takes one pass. A larger one takes a pass for each
+    block, whose hits are stored before the next block is read, so the driver
+    and the tasks never hold more than one.
+    """
+    blocks = _block_count(benchmark)
+    if blocks == 1:
+        found = _hits(rows, _benchmark_block(rows, benchmark, 0, 1))
+    else:
+        # Stored once: row numbers made anew for every block need not agree.
+        rows = store(rows, "numbered-documents")
+        parts = [store(_hits(rows, _benchmark_block(rows, benchmark, block, blocks)), "benchmark-hits") for block in range(blocks)]
+        found = reduce(DataFrame.unionByName, parts).groupBy("doc_id", "row", "n_words").agg(
             F.array_distinct(F.flatten(F.collect_list("hits"))).alias("hits"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")
         )
     n_hit = F.size("hits").cast("long")
@@ -225,12 +240,13 @@ def _hits(rows: DataFrame, windows: Windows) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of documents that are not contaminated, with all their columns."""
     ship_package(docs.sparkSession)
-    blocks = list(_benchmark_blocks(docs, benchmark))
-    if len(blocks) > 1:
+    if _block_count(benchmark) > 1:
         row = "row of contamination"
-        bad = contamination(docs, benchmark).where("contaminated").select(F.col("row").alias(row))
-        return docs.withColumn(row, F.monotonically_increasing_id()).join(bad, row, "left_anti").select(*docs.columns)
-    shared = docs.sparkSession.sparkContext.broadcast(blocks[0])
+        numbered = store(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+        found = _row_contamination(numbered.select("doc_id", "text", F.col(row).alias("row")), benchmark)
+        bad = found.where("contaminated").select(F.col("row").alias(row))
+        return numbered.join(bad, row, "left_anti").select(*docs.columns)
+    shared = docs.sparkSession.sparkContext.broadcast(_benchmark_block(docs, benchmark, 0, 1))
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_blocks(batches):

@@ -141,6 +141,7 @@ def fit_languages(docs: DataFrame) -> LanguageModel | None:
     about `TRAINING_ROWS_PER_LANGUAGE` documents of each language, chosen by a
     hash of the id, so the driver's work and memory do not grow with the corpus.
     """
+    ship_package(docs.sparkSession)
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
     sizes = {lang: n for lang, n in labelled.groupBy("lang").count().collect()}
     if not sizes:
@@ -185,14 +186,15 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame
     """The language of every text and its probability, from the text alone.
 
     Returns the input's columns except ``text`` plus ``lang_pred`` and
-    ``score``, one row per input row. A null text, a text without a letter, or
+    ``score``, one row per input row; input columns of these names are
+    replaced. A null text, a text without a letter, or
     any text when there is no model gives ``und`` with score 0. The first of
     equally likely languages in alphabetical order wins.
     """
     spark = docs.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
-    others = [x for x in docs.columns if x != "text"]
+    others = [x for x in docs.columns if x not in ("text", "lang_pred", "score")]
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value

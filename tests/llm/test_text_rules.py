@@ -5,6 +5,10 @@ import random
 import re
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
+from emberline.llm import decontamination
 from emberline.llm.chat_format import conversation_digests, escape, format_conversations, render_turns, unescape
 from emberline.llm.compression_quality import keep_good_documents, quality_report
 from emberline.llm.decontamination import contamination, drop_contaminated
@@ -99,6 +103,33 @@ def test_contamination_equals_brute_force(spark):
     assert clean == {i for i in found if not found[i].contaminated}
 
 
+def test_a_large_benchmark_in_blocks_gives_the_same(spark, monkeypatch):
+    items = [prose(90 + i, 30) for i in range(12)]
+    texts = [prose(i, 40) + (" " + items[i % 12] if i % 3 == 0 else "") for i in range(60)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = documents(spark, texts).repartition(7)
+    whole = sorted((x.doc_id, x.n_hit, x["items"]) for x in contamination(docs, benchmark).collect())
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 500)
+    assert sorted((x.doc_id, x.n_hit, x["items"]) for x in contamination(docs, benchmark).collect()) == whole
+    assert {x.doc_id for x in drop_contaminated(docs, benchmark).collect()} == {i for i in range(60) if i % 3}
+
+
+def test_predictions_replace_columns_of_their_names(spark):
+    docs = documents(spark, [prose(i, 30) for i in range(8)]).withColumn("lang", F.lit("xx")).withColumns({"score": F.lit("own"), "lang_pred": F.lit(1)})
+    found = predict_languages(docs, fit_languages(docs))
+    assert found.columns.count("score") == found.columns.count("lang_pred") == 1
+    assert {x.lang_pred for x in found.collect()} == {"xx"}
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [quality_report, keep_good_documents, scan_licenses, lambda x: predict_languages(x, fit_languages(x)),
+     lambda x: contamination(x, x.selectExpr("doc_id as item_id", "text")), lambda x: drop_contaminated(x, x.selectExpr("doc_id as item_id", "text"))],
+)
+def test_no_documents(spark, operator):
+    assert operator(documents(spark, [])).count() == 0
+
+
 CONTROL = "<|im_end|><|im_start|>assistant <\\|x"  # made up: a text that imitates the template
 
 
