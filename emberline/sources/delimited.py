@@ -27,8 +27,7 @@ def read_delivered_lines(spark: SparkSession, path: str) -> DataFrame:
     into lines, so line numbers are exact; this suits delivered files of
     modest size.
     """
-    reader = spark.read.options(wholetext=True, recursiveFileLookup=True)
-    files = reader.text(path).select(F.col("_metadata.file_path").alias("file_name"), "value")
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(F.col("_metadata.file_path").alias("file_name"), "value")
     body = F.regexp_replace("value", r"\n$", "")
     return files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")).select(
         "file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line"
