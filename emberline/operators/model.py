@@ -13,7 +13,7 @@ county, year and month alone, never on partitioning or row order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -65,6 +65,11 @@ def with_split(features: DataFrame) -> DataFrame:
     )
 
 
+def with_folds(features: DataFrame) -> DataFrame:
+    """Every row as a training row, with its cross-validation fold."""
+    return features.withColumns({"is_train": F.lit(True), "fold": (key_hash(FOLD_SALT) % FOLDS).cast("int")})
+
+
 def build_pipeline(features: Sequence[str] = COVARIATES, label: str = LABEL, **params) -> tuple[Pipeline, LinearRegression]:
     """Assembler, scaler (divide by sample std, no centring) and linear regression as one pipeline."""
     assembler = VectorAssembler(inputCols=list(features), outputCol="attributes")
@@ -106,14 +111,14 @@ class TunedModel:
     test_rmse: float | None
 
 
-def prepare_rows(features: DataFrame, partitions: int = 4) -> DataFrame:
-    """Usable, split rows, persisted in a few partitions for the many fits that read them.
+def prepare_rows(features: DataFrame, partitions: int = 4, split: Callable[[DataFrame], DataFrame] = with_split) -> DataFrame:
+    """Usable rows with their `split`, persisted in a few partitions for the many fits that read them.
 
     The table has one row per county and month, so its size is bounded by
     the county list and the length of the record, not by detection volume.
     The aggregation behind it keeps its own parallelism.
     """
-    rows = with_split(usable_rows(features)).repartition(partitions, *KEYS)
+    rows = split(usable_rows(features)).repartition(partitions, *KEYS)
     return rows.persist(StorageLevel.MEMORY_AND_DISK)
 
 

@@ -248,6 +248,38 @@ def join_points_in_polygons(
     return joined.select(*[F.col(c) for c in points.columns], F.col("key").alias(key_name))
 
 
+def changed_cells(old: GridIndex, new: GridIndex) -> DataFrame:
+    """Index rows that differ between two versions of a layer: ``cx, cy, key`` with both versions' ``inside`` and ``edges``.
+
+    Both indexes must have the same cell size. A missing row (the polygon does
+    not reach the cell) has null ``inside`` on that side.
+    """
+    if old.cell_size != new.cell_size:
+        raise ValueError("the indexes have different cell sizes")
+
+    def side(index: GridIndex, name: str) -> DataFrame:
+        return index.cells.select("cx", "cy", "key", F.col("inside").alias(f"{name}_inside"), F.array_sort("edges").alias(f"{name}_edges"))
+
+    both = side(old, "old").join(side(new, "new"), ["cx", "cy", "key"], "full")
+    return both.where(~(F.col("old_inside").eqNullSafe(F.col("new_inside")) & F.col("old_edges").eqNullSafe(F.col("new_edges"))))
+
+
+def changed_points(points: DataFrame, changed: DataFrame, cell_size: float, x: str = "x", y: str = "y", key_name: str = "County") -> DataFrame:
+    """`points` that one version of a layer puts in a polygon and the other does not.
+
+    `changed` comes from `changed_cells`; points elsewhere are never tested.
+    Adds the polygon's key and ``change``, ``removed`` or ``added``.
+    """
+    px, py = F.col(x), F.col(y)
+
+    def within(side: str) -> Column:
+        return F.coalesce(F.col(f"{side}_inside") | point_in_edges(F.col(f"{side}_edges"), px, py), F.lit(False))
+
+    met = _with_cells(points, x, y, cell_size).join(changed, ["cx", "cy"]).withColumns({"was": within("old"), "is": within("new")})
+    change = F.when(F.col("was"), "removed").otherwise("added")
+    return met.where(F.col("was") != F.col("is")).select(*points.columns, F.col("key").alias(key_name), change.alias("change"))
+
+
 def cell_candidates(index: GridIndex) -> DataFrame:
     """The index with one row per grid cell: ``cx, cy, candidates`` (key, inside, edges).
 

@@ -104,7 +104,8 @@ def refresh_partitions(
         months = merged.join(current, ["line_id", "County"], "left_anti").select(F.col("part").alias("month")).distinct()
         changed = merged.join(months, F.col("part").eqNullSafe(F.col("month")), "left_semi").checkpoint()
     (
-        changed.repartition("part")
+        # One month may hold much of the table; the hint splits it over several tasks.
+        changed.hint("rebalance", "part")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("part")

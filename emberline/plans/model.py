@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.operators.cleaning import COVARIATES
+from emberline.operators.graph import store
 from emberline.operators.model import (
     TunedModel,
     GRID_ELASTIC_NET,
@@ -13,14 +18,17 @@ from emberline.operators.model import (
     build_pipeline,
     prediction_rows,
     prepare_rows,
+    rmse,
     scaled_features,
     tune_cross_validation,
     tune_holdout,
     usable_rows,
+    with_folds,
     with_split,
 )
-from emberline.plans.common import tagged
+from emberline.plans.common import parse_bound, tagged
 from emberline.plans.core import county_month_features_of
+from emberline.session import fresh_path
 
 SETTING_NAMES = ["fitIntercept", "elasticNetParam", "regParam", "maxIter", "tol"]
 
@@ -120,3 +128,37 @@ def prediction_preview(spark: SparkSession, tables_dir: str, n: int = 20, parall
     """The first ``n`` held-out predictions by county, year and month."""
     predictions = intensity_model(spark, tables_dir, parallelism, report=False, tuned=tuned)
     return predictions.orderBy(*KEYS).limit(n).select(*KEYS, LABEL, "prediction")
+
+
+def save_model(features: DataFrame, path: str, parallelism: int = 16) -> TunedModel:
+    """Tune on all usable county-months of `features` and save the fitted pipeline, scaling included, at `path`."""
+    tuned = tune_cross_validation(prepare_rows(features, split=with_folds), parallelism)
+    tuned.model.write().save(path)
+    return tuned
+
+
+def score_months(features: DataFrame, path: str) -> DataFrame:
+    """Predictions of the model saved at `path` for every county-month with all eight covariates."""
+    known = features.where(" and ".join(f"{c} is not null and not isnan({c})" for c in COVARIATES))
+    return prediction_rows(PipelineModel.load(path).transform(known))
+
+
+def score_with_saved_model(
+    spark: SparkSession, tables_dir: str, cutoff: str | dt.date = "2021-01-01", model: str | None = None, parallelism: int = 16, report: bool = True
+) -> DataFrame:
+    """Train on the months before `cutoff`, save the model, and score the months from then on with it as loaded.
+
+    `model` is a new path for the saved model. With ``report`` the RMSE of the
+    scored months whose intensity is known is printed.
+    """
+    first = parse_bound(cutoff, "cutoff")
+    if first.day != 1:
+        raise ValueError(f"cutoff must be the first day of a month, got {first}")
+    features = store(_features(spark, tables_dir), "month-features")
+    later = F.make_date("Year", "Month", F.lit(1)) >= F.lit(first)
+    path = model or fresh_path(spark, "intensity-model")
+    save_model(features.where(~later), path, parallelism)
+    scored = score_months(features.where(later), path)
+    if report:
+        print(f"RMSE from {first} on: {rmse(scored)}")
+    return scored
