@@ -6,12 +6,20 @@ outline arrays, one row per county, with no explode and no shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.functions.parsing import first_number, parse_number
+from emberline.operators.cleaning import county_index
+from emberline.operators.graph import store
+from emberline.operators.overlay import dissolved, overlapping_pairs
+from emberline.operators.spatial import join_points_in_polygons
+from emberline.plans.common import date_range, dated
 from emberline.session import fresh_path
 from emberline.sources.shapefile import read_shapefile, write_shapefile
-from emberline.sources.tables import read_counties
+from emberline.sources.tables import read_counties, read_raw, read_table
 
 _MAX = 1.7976931348623157e308
 
@@ -71,7 +79,11 @@ def county_outline_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def county_outline_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per county: flags for outlines the spatial jobs cannot use as they are."""
-    counties = read_counties(spark, tables_dir)
+    return outline_flags(read_counties(spark, tables_dir))
+
+
+def outline_flags(counties: DataFrame) -> DataFrame:
+    """Per outline, what is wrong with it, and whether it can be used."""
     g = F.col("geometry")
     present = g.isNotNull() & (F.size(g) > 0)
     no_outline = ~present
@@ -108,3 +120,42 @@ def county_shapefile_roundtrip(spark: SparkSession, tables_dir: str, path: str |
     write_shapefile(counties, out)
     back = read_shapefile(spark, out)
     return back.select(*ROUNDTRIP_COLUMNS)
+
+
+def county_overlap_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of county outlines that overlap, with the bounds of the area they share.
+
+    Outlines with open or short rings or bad vertices are left out.
+    """
+    counties = read_counties(spark, tables_dir)
+    sound = outline_flags(counties).where("not (no_outline or open_ring or short_ring or bad_vertex)")
+    counties = counties.join(sound, "GEOID", "left_semi").select("GEOID", "geometry")
+    return overlapping_pairs(counties, county_index(counties))
+
+
+def state_intensity_map(
+    spark: SparkSession,
+    tables_dir: str,
+    start: str | dt.date = "2016-01-01",
+    end: str | dt.date = "2017-12-31",
+    shapefile: str | None = None,
+) -> DataFrame:
+    """State outlines dissolved from their counties, with area and total intensity in an inclusive date range.
+
+    A detection counts once per state, also where its counties overlap or on a
+    border between them. Writes the rows as one polygon shapefile layer.
+    """
+    lo, hi = date_range(start, end)
+    counties = read_counties(spark, tables_dir).select("GEOID", "STATEFP", "geometry")
+    index = county_index(counties)
+    outlines = store(dissolved(counties, "STATEFP", index), "state-outlines")
+    states = county_index(outlines.select(F.col("STATEFP").alias("GEOID"), F.col("g").alias("geometry")), index.cell_size)
+    raw = dated(read_raw(spark, tables_dir)).where(F.col("day").between(F.lit(lo), F.lit(hi)))
+    points = raw.select(parse_number("x").alias("x"), parse_number("y").alias("y"), first_number("frp").alias("frp"))
+    totals = join_points_in_polygons(points, states, key_name="STATEFP").groupBy("STATEFP").agg(F.sum("frp").alias("fire_intensity"))
+    area = F.aggregate(F.transform("g", signed_area2), F.lit(0.0), lambda total, x: total - x / 2)
+    names = read_table(spark, tables_dir, "states").select("STATEFP", "NAME")
+    result = totals.join(outlines, "STATEFP").join(names, "STATEFP", "left").select("STATEFP", "NAME", "g", area.alias("area"), "fire_intensity")
+    result = store(result, "state-intensity")
+    write_shapefile(result, shapefile or fresh_path(spark, "state-intensity-map"))
+    return result
