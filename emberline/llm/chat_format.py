@@ -24,10 +24,6 @@ from emberline.session import ship_package
 Message = tuple[str, str]
 Render = Callable[[list[Message]], str]
 
-#: Where a template writes every turn without looking at others, a longer conversation is rendered in sections of so
-#: many turns, each after its predecessor's last turn.
-SECTION_TURNS = 16
-
 _CONTROL = re.compile(r"<(\\*)\|")
 _ESCAPED = re.compile(r"<\\(\\*)\|")
 
@@ -58,7 +54,7 @@ def read_role(head: str) -> str:
 
 @dataclass
 class Section:
-    """The turns rendered together so far, and the frames that the template puts around texts."""
+    """The turns rendered together so far; with `separate_turns`, only the last one."""
 
     render: Render
     separate_turns: bool = False
@@ -67,7 +63,7 @@ class Section:
 
     def add(self, role: str, text: str) -> tuple[str, int, int, bool]:
         """Render one more turn: what it adds, where its text lies in that, and whether earlier output changed."""
-        if self.separate_turns and len(self.messages) >= SECTION_TURNS:
+        if self.separate_turns and len(self.messages) > 1:
             self.messages = self.messages[-1:]
             self.output = self.render(self.messages)
         before, earlier = self.output, list(self.messages)
@@ -97,8 +93,8 @@ def format_conversations(conversations: DataFrame, render: Render = render_turns
     A template sees the whole conversation up to each turn, so the work grows
     with the square of the number of turns. `separate_turns` declares that it
     writes every turn the same whatever the others are, as the default template
-    does; a conversation of any length then needs the time and memory of short
-    sections.
+    does; each turn is then rendered after its predecessor alone, and a
+    conversation of any length needs time in proportion to it.
     """
     if separate_turns is None:
         separate_turns = render is render_turns

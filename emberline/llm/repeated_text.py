@@ -6,12 +6,15 @@ bytes the 50 bytes with the smallest hash are an anchor, and equal strings have
 equal anchors. Around each anchor that occurs twice, the strings holding it are
 compared by hashes of running sums, which give the hash of any stretch at once.
 A stretch is halved until its strings are all repeated or all single, so finding
-how far a match extends takes a logarithmic number of comparisons. Whatever
-hashes report as equal is compared byte by byte before anything is removed.
+how far a match extends takes a logarithmic number of comparisons. Strings that
+hashes report as equal are then compared byte by byte.
+
+Surroundings that are equal as a whole need no search: they are told by two
+64-bit hashes, the anchor's and their own, and not compared further.
 
 A phrase in very many documents gives one anchor with very many surroundings.
-Those are never brought together: every stretch becomes a digest, and counts of
-equal digests decide which ranges to halve further.
+Those are never brought together: every stretch becomes a digest of 128 bits,
+and counts of equal digests decide which ranges to halve further.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.llm.bytespans import BLOCK_BYTES, SpanHashes, Texts, owners, text_blocks
-from emberline.llm.components import store
+from emberline.operators.graph import store
 from emberline.session import ship_package
 from emberline.sources.tables import read_table
 
@@ -177,9 +180,11 @@ def crowded_reach(contents: DataFrame) -> DataFrame:
     core, whole = ["anchor", "low", "common"], ["anchor", "low", "whole"]
     for step in RANGE_STEPS:
         parts = store(waiting.mapInArrow(_ranges(width, step), "anchor long, around long, low int, common binary, whole binary"), "ranges")
+        # Stored, so that a small table meets the ranges without moving them: very many can share one string.
         shared = parts.groupBy(*core).agg(F.count("*").alias("n"), (F.min("whole") < F.max("whole")).alias("differs")).where("n > 1").drop("n")
+        shared = store(shared, "shared-strings")
         alive = store(parts.join(shared, core), "shared-ranges")
-        twice = alive.groupBy(*whole).agg(F.count("*").alias("n")).where("n > 1")
+        twice = store(alive.groupBy(*whole).agg(F.count("*").alias("n")).where("n > 1"), "repeated-ranges")
         found.append(alive.join(twice, whole, "left_semi").groupBy("anchor", "around").agg(
             F.least(F.max("low") + step - 1, F.lit(REACH)).alias("to_left"), (REPEAT_BYTES - F.min("low")).alias("to_right")
         ))

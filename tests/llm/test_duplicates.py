@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from emberline.llm.components import components
+from emberline.operators.graph import components
 from emberline.llm.line_dedup import CuckooFilter, add_documents, drop_repeated_lines, line_references, remove_documents
 from emberline.llm.near_duplicates import (
     band_pairs,
