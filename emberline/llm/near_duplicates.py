@@ -197,9 +197,25 @@ def band_pairs(distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
     return store(pairs, "pairs"), shared.select("key", "doc")
 
 
-def undecided_documents(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+def linked_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """`classes` (``doc``, ``class``) after links (``a``, ``b``) between documents; only links between classes are followed."""
+    if links.isEmpty():
+        return classes
+    class_of = {x: classes.select(F.col("doc").alias(x), F.col("class").alias(f"class_{x}")) for x in ("a", "b")}
+    between = links.join(class_of["a"], "a").join(class_of["b"], "b").select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct()
+    roots = components(between)
+    return store(classes.join(roots, F.col("class") == F.col("node"), "left").select("doc", F.coalesce("root", "class").alias("class")), "classes")
+
+
+def pairs_apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``, ``n``) whose documents are in different classes."""
+    class_of = {x: classes.select(F.col("doc").alias(x), F.col("class").alias(f"class_{x}")) for x in ("a", "b")}
+    return pairs.join(class_of["a"], "a").join(class_of["b"], "b").where("class_a <> class_b").select("a", "b", "n")
+
+
+def undecided_documents(buckets: DataFrame, classes: DataFrame) -> DataFrame:
     """Documents (``doc``, ``class``) that share a band with one of another class they were not compared with."""
-    placed = buckets.join(roots, buckets["doc"] == roots["node"], "left").select("key", "doc", F.coalesce("root", "doc").alias("class"))
+    placed = buckets.join(classes, "doc").select("key", "doc", "class")
     mixed = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
     return placed.join(mixed, "key", "left_semi").select("doc", "class").distinct()
 
@@ -256,23 +272,18 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         "distinct-documents",
     )
     pairs, buckets = band_pairs(distinct)
-    # One comparison joins most documents to their class; others are needed only between classes.
-    first = pairs.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
-    links = store(similar_pairs(first, docs), "links")
-    roots = components(links)
-    root_of = {x: roots.select(F.col("node").alias(x), F.col("root").alias(f"root_{x}")) for x in ("a", "b")}
-    apart = pairs.join(root_of["a"], "a", "left").join(root_of["b"], "b", "left").where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b"))
-    more = store(similar_pairs(apart.select("a", "b").join(first, ["a", "b"], "left_anti"), docs), "links")
-    if not more.isEmpty():
-        links = links.unionByName(more)
-        roots = components(links)
-    undecided = store(undecided_documents(buckets, roots), "undecided")
+    classes = distinct.select("doc", F.col("doc").alias("class"))
+    # A document is compared with the ones it shares most bands with first; one link joins it to its class, and
+    # only pairs of different classes are left for the next round.
+    for comparisons in (1, 1, None):
+        chosen = pairs.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")) if comparisons else pairs.select("a", "b")
+        classes = linked_classes(classes, store(similar_pairs(chosen, docs), "links"))
+        pairs = store(pairs_apart(pairs.join(chosen, ["a", "b"], "left_anti"), classes), "pairs") if comparisons else pairs
+    undecided = store(undecided_documents(buckets, classes), "undecided")
     if not undecided.isEmpty():
         candidates = store(pairs_by_rare_shingles(undecided, docs), "pairs")
-        found = store(similar_pairs(candidates.join(pairs, ["a", "b"], "left_anti"), docs), "links")
-        if not found.isEmpty():
-            roots = components(links.unionByName(found))
-    classes = distinct.join(roots, distinct["doc"] == roots["node"], "left").select("words", F.coalesce("root", "doc").alias("class"))
+        classes = linked_classes(classes, store(similar_pairs(candidates, docs), "links"))
+    classes = distinct.join(classes, "doc").select("words", "class")
     return signed.select("doc_id", "words").join(classes, "words", "left").select("doc_id", F.coalesce("class", "doc_id").alias("class_id"))
 
 
