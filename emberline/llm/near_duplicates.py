@@ -11,8 +11,9 @@ drawn.
 
 Signatures are cut into bands. Documents sharing a band are compared exactly
 with two of them: the one that shares the most bands with others, which finds
-the original in a group of its variants, and one drawn anew for each band. The
-links found form classes. Exact copies are folded into one document before.
+the original in a group of its variants, and then, in bands that still hold
+several classes, one drawn anew for each band. The links found form classes.
+Exact copies are folded into one document before.
 
 Boilerplate can put many documents in a band that are unlike those they are
 compared with, yet contain near copies of each other. Where a band still holds
@@ -179,22 +180,31 @@ def _similarities(left: Texts, right: Texts) -> list[float]:
     return found
 
 
-def band_pairs(distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs to compare, at most two per document and band, and the bands that documents share.
-
-    `distinct` has ``doc`` and its ``bands``. The pairs are ``a`` > ``b`` with
-    ``n``, how many bands led to them; the bands are ``key`` and ``doc``.
-    """
-    members = distinct.select("doc", F.posexplode("bands").alias("band", "key"))
+def shared_bands(distinct: DataFrame) -> DataFrame:
+    """The bands (``key``, ``doc``) that several of the documents (``doc``, ``bands``) share, with ``n``, how many do."""
+    members = distinct.select("doc", F.explode("bands").alias("key"))
     sizes = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    shared = store(members.join(sizes, "key"), "shared-bands")
+    return store(members.join(sizes, "key"), "shared-bands")
+
+
+def _met(pairs: DataFrame) -> DataFrame:
+    """Distinct pairs ``a`` > ``b`` of ``doc`` and ``hub`` with ``n``, how many bands led to them."""
+    return store(pairs.groupBy(F.greatest("doc", "hub").alias("a"), F.least("doc", "hub").alias("b")).agg(F.count("*").alias("n")), "pairs")
+
+
+def central_pairs(shared: DataFrame) -> DataFrame:
+    """Each document with the one in each of its bands that shares the most bands with others."""
     popular = shared.groupBy("doc").agg(F.sum("n").alias("weight"))
-    hubs = shared.join(popular, "doc").groupBy("key").agg(
-        F.max_by("doc", F.struct("weight", "doc")).alias("central"), F.min_by("doc", F.xxhash64("doc", "band")).alias("drawn")
-    )
-    met = shared.join(hubs, "key").select("doc", F.explode(F.array_distinct(F.array("central", "drawn"))).alias("hub")).where("doc <> hub")
-    pairs = met.groupBy(F.greatest("doc", "hub").alias("a"), F.least("doc", "hub").alias("b")).agg(F.count("*").alias("n"))
-    return store(pairs, "pairs"), shared.select("key", "doc")
+    hubs = shared.join(popular, "doc").groupBy("key").agg(F.max_by("doc", F.struct("weight", "doc")).alias("hub"))
+    return _met(shared.join(hubs, "key").where("doc <> hub"))
+
+
+def drawn_pairs(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each document with one drawn anew for each of its bands, where the two are still of different classes."""
+    placed = shared.join(classes, "doc").select("key", "doc", "class")
+    drawn = F.min_by(F.struct("doc", "class"), F.xxhash64("doc", "key"))
+    hubs = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), drawn.alias("drawn")).where("low < high")
+    return _met(placed.join(hubs, "key").where("class <> drawn.class").select("doc", F.col("drawn.doc").alias("hub")))
 
 
 def linked_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
@@ -213,6 +223,18 @@ def pairs_apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.join(class_of["a"], "a").join(class_of["b"], "b").where("class_a <> class_b").select("a", "b", "n")
 
 
+def compared_classes(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """`classes` after all `pairs` (``a``, ``b``, ``n``) were compared or had come into one class.
+
+    A document is compared with the one it shares most bands with first: one
+    link joins it to its class, and only pairs of different classes are left.
+    """
+    first = store(pairs.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")), "first-pairs")
+    classes = linked_classes(classes, store(similar_pairs(first, docs), "links"))
+    rest = store(pairs_apart(pairs.join(first, ["a", "b"], "left_anti"), classes), "pairs")
+    return linked_classes(classes, store(similar_pairs(rest, docs), "links"))
+
+
 def undecided_documents(buckets: DataFrame, classes: DataFrame) -> DataFrame:
     """Documents (``doc``, ``class``) that share a band with one of another class they were not compared with."""
     placed = buckets.join(classes, "doc").select("key", "doc", "class")
@@ -271,15 +293,11 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         signed.where("words is not null and doc_id is not null").groupBy("words").agg(F.min("doc_id").alias("doc"), F.min_by("bands", "doc_id").alias("bands")),
         "distinct-documents",
     )
-    pairs, buckets = band_pairs(distinct)
+    shared = shared_bands(distinct)
     classes = distinct.select("doc", F.col("doc").alias("class"))
-    # A document is compared with the ones it shares most bands with first; one link joins it to its class, and
-    # only pairs of different classes are left for the next round.
-    for comparisons in (1, 1, None):
-        chosen = pairs.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")) if comparisons else pairs.select("a", "b")
-        classes = linked_classes(classes, store(similar_pairs(chosen, docs), "links"))
-        pairs = store(pairs_apart(pairs.join(chosen, ["a", "b"], "left_anti"), classes), "pairs") if comparisons else pairs
-    undecided = store(undecided_documents(buckets, classes), "undecided")
+    classes = compared_classes(central_pairs(shared), classes, docs)
+    classes = compared_classes(drawn_pairs(shared, classes), classes, docs)
+    undecided = store(undecided_documents(shared, classes), "undecided")
     if not undecided.isEmpty():
         candidates = store(pairs_by_rare_shingles(undecided, docs), "pairs")
         classes = linked_classes(classes, store(similar_pairs(candidates, docs), "links"))

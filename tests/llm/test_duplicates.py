@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from emberline.operators.graph import components
 from emberline.llm.line_dedup import CuckooFilter, add_documents, drop_repeated_lines, line_references, remove_documents
 from emberline.llm.near_duplicates import (
-    band_pairs,
+    central_pairs,
+    drawn_pairs,
     keep_one_of_each,
     near_duplicate_classes,
     pairs_by_rare_shingles,
+    shared_bands,
     signatures,
     signed_documents,
 )
@@ -126,10 +128,10 @@ def test_compared_pairs_grow_with_the_group(spark):
     for size in (300, 1200):
         docs = documents(spark, _variants(size)[1:])
         signed = signed_documents(docs)
-        pairs, buckets = band_pairs(signed.select(F.col("doc_id").alias("doc"), "bands"))
+        shared = shared_bands(signed.select(F.col("doc_id").alias("doc"), "bands"))
         single = docs.select(F.col("doc_id").alias("doc"), F.col("doc_id").alias("class"))
-        counts.append((pairs.count(), pairs_by_rare_shingles(single, docs).count()))
-        assert buckets.count() <= 32 * size
+        counts.append((central_pairs(shared).count() + drawn_pairs(shared, single).count(), pairs_by_rare_shingles(single, docs).count()))
+        assert shared.count() <= 32 * size
     (bands, rare), (more_bands, more_rare) = counts
     assert more_bands < 5 * bands and more_rare < 5 * rare
 
