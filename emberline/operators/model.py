@@ -96,6 +96,11 @@ def settings_of(param_map: dict) -> dict:
     return {p.name: v for p, v in param_map.items()}
 
 
+def params_for(lr: LinearRegression, candidate: dict) -> dict:
+    """A candidate's settings as parameters of `lr`; Spark ignores parameters that belong to another instance."""
+    return {lr.getParam(name): value for name, value in settings_of(candidate).items()}
+
+
 def rmse(predictions: DataFrame, label: str = LABEL) -> float | None:
     """Root mean squared error of ``prediction`` against the label."""
     row = predictions.agg(F.sqrt(F.avg(F.pow(F.col(label) - F.col("prediction"), 2))).alias("rmse")).first()
@@ -155,7 +160,7 @@ def _fit_candidates(train_sets: list[DataFrame], grid: list[dict], parallelism:
     """Fit every candidate on every training set with MLlib, ``parallelism`` fits at a time."""
     _, lr = build_pipeline()
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        fits = [[pool.submit(lr.copy(candidate).fit, rows) for candidate in grid] for rows in train_sets]
+        fits = [[pool.submit(lr.copy(params_for(lr, candidate)).fit, rows) for candidate in grid] for rows in train_sets]
         return [[fit.result() for fit in own] for own in fits]
 
 
@@ -165,8 +170,8 @@ def _pick(metrics: list[float]) -> int:
 
 
 def _refit_and_score(rows: DataFrame, grid: list[dict], best: int, metrics: list[float]) -> TunedModel:
-    pipeline, _ = build_pipeline()
-    model = pipeline.copy(grid[best]).fit(rows.where("is_train"))
+    pipeline, lr = build_pipeline()
+    model = pipeline.copy(params_for(lr, grid[best])).fit(rows.where("is_train"))
     predictions = model.transform(rows.where(~F.col("is_train")))
     scores = [(settings_of(pm), m) for pm, m in zip(grid, metrics)]
     return TunedModel(model, settings_of(grid[best]), scores, predictions, rmse(predictions))
