@@ -141,19 +141,16 @@ def _prepared_fold(fit_part: DataFrame, other_parts: Sequence[DataFrame]) -> lis
 def _fold_rmses(valid: DataFrame, models: list) -> list[float]:
     """RMSE of every fitted candidate on one validation set, in one aggregation pass.
 
-    Each model contributes its prediction ``intercept + coefficients . x``
-    as an expression over the feature array, so the 64 candidates cost one
-    scan instead of 64 jobs.
+    Every row meets the candidates as one constant list of intercepts and
+    coefficients, so the generated code stays small however many there are.
     """
-    x = vector_to_array("features")
-    aggs = []
-    for i, m in enumerate(models):
-        pred = F.lit(float(m.intercept))
-        for j, w in enumerate(m.coefficients.toArray()):
-            pred = pred + F.lit(float(w)) * x[j]
-        aggs.append(F.sqrt(F.avg(F.pow(F.col(LABEL) - pred, 2))).alias(f"c{i}"))
-    row = valid.agg(*aggs).first()
-    return [float("inf") if row[f"c{i}"] is None else float(row[f"c{i}"]) for i in range(len(models))]
+    fitted = F.lit([[float(m.intercept), *map(float, m.coefficients.toArray())] for m in models])
+    rows = valid.select(LABEL, vector_to_array("features").alias("x")).select(LABEL, "x", F.posexplode(fitted).alias("i", "w"))
+    terms = F.zip_with("x", F.slice("w", 2, len(COVARIATES)), lambda x, w: x * w)
+    pred = F.aggregate(terms, F.element_at("w", 1), lambda total, term: total + term)
+    scores = rows.groupBy("i").agg(F.sqrt(F.avg(F.pow(F.col(LABEL) - pred, 2))).alias("rmse")).collect()
+    found = {row["i"]: row["rmse"] for row in scores}
+    return [float("inf") if found.get(i) is None else found[i] for i in range(len(models))]
 
 
 def _fit_candidates(train_sets: list[DataFrame], grid: list[dict], parallelism: int) -> list[list]:
