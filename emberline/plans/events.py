@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from emberline.functions.parsing import first_number, parse_iso_date, parse_number
 from emberline.operators.graph import components, store
+from emberline.operators.hulls import growing_hulls
 from emberline.operators.proximity import cell_of, cell_outlines, near_cells, outer_points
 from emberline.plans.common import dated, tagged
+from emberline.session import fresh_path
+from emberline.sources.shapefile import write_shapefile
 from emberline.sources.tables import read_raw
 
 EVENT_REACH = 0.02
@@ -62,6 +65,29 @@ def fire_event_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def progression(members: DataFrame, reach: float = EVENT_REACH) -> DataFrame:
+    """Every event's perimeter, area and growth on each day it was detected.
+
+    `members` has ``event_id``, ``day``, ``x`` and ``y``. Only the outermost
+    points of each grid cell and day can shape a perimeter, so the points that
+    one event sends to a task grow with its ground and its days, not with its
+    detections.
+    """
+    counts = members.groupBy("event_id", "day").agg(F.count("*").alias("detections"))
+    hulls = growing_hulls(outer_points(members, ["event_id", "day"], reach))
+    return hulls.join(counts, ["event_id", "day"]).select("event_id", F.col("day").alias("acq_date"), "detections", "g", "area", "growth")
+
+
+def fire_progression_map(spark: SparkSession, tables_dir: str, shapefile: str | None = None) -> DataFrame:
+    """How each fire grew day by day; writes every event's last perimeter as one polygon shapefile layer."""
+    records = located_days(read_raw(spark, tables_dir), "line_id")
+    members = store(records.join(event_members(records), "line_id"), "event-records")
+    days = store(progression(members), "fire-progression")
+    last = days.groupBy("event_id").agg(*(F.max_by(c, "acq_date").alias(c) for c in ("g", "area")), F.max("acq_date").alias("acq_date"))
+    write_shapefile(last, shapefile or fresh_path(spark, "fire-perimeters"))
+    return days
+
+
 def cross_border_fires(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fire events with records in two or more counties, with those counties in order."""
     members = fire_event_clusters(spark, tables_dir)
