@@ -20,8 +20,9 @@ compared with, yet contain near copies of each other. Where a band still holds
 several classes, each shingle among the rarest fifth of a document serves as
 one more band: two similar documents differ in so few shingles that they share
 one of those, while documents that have only boilerplate in common do not.
-Every document is compared a bounded number of times for each band or shingle,
-so the work grows with the corpus and not with the square of a group.
+Two documents of each shingle are compared with the others first, so a group
+of copies soon is one class. Then every two documents of a shingle that are
+still of different classes are compared, so no link within a band is lost.
 """
 
 from __future__ import annotations
@@ -47,6 +48,9 @@ BANDS = 32
 BAND_PLACES = 5
 PLACES = BANDS * BAND_PLACES
 
+#: Documents that share a rare shingle meet the others in parts of about this many.
+PART_DOCUMENTS = 500
+
 _ELEMENT_BITS = 44
 _UNIT = 2.0**-53
 
@@ -242,15 +246,13 @@ def undecided_documents(buckets: DataFrame, classes: DataFrame) -> DataFrame:
     return placed.join(mixed, "key", "left_semi").select("doc", "class").distinct()
 
 
-def pairs_by_rare_shingles(undecided: DataFrame, docs: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of different classes that share one of their rarest shingles, at most two per document and shingle.
+def rare_shingles(undecided: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rarest fifth of every undecided document's shingles, with each one's ``place`` among all ``size`` of them.
 
     Shingles are ordered from rare to common, the n-th repetition in a text
     being a shingle of its own. Texts of x and y shingles are similar if they
     share at least 4/9 (x + y). The first one they share then has that many
-    from its place on, in both. The documents that hold a shingle there are
-    compared with two of them, different ones for every shingle; where only
-    two or three hold it, these are all pairs.
+    from its place on, in both, and is among the rarest fifth.
     """
     texts = docs.select("doc_id", "text").join(undecided, docs["doc_id"] == undecided["doc"]).select("doc", "class", F.xxhash64("text").alias("copy"), "text")
     kind = undecided.schema["doc"].dataType.simpleString()
@@ -271,14 +273,44 @@ def pairs_by_rare_shingles(undecided: DataFrame, docs: DataFrame) -> DataFrame:
     placed = held.join(shared.select("shingle", "n"), "shingle").select(
         "*", (F.col("size") - F.count("*").over(text) + F.row_number().over(text.orderBy("n", "shingle"))).alias("place")
     )
-    rare = store(placed.where("5 * (size - place + 1) >= 4 * size").select("doc", "class", "size", "shingle", "place"), "rare-shingles")
+    return store(placed.where("5 * (size - place + 1) >= 4 * size").select("doc", "class", "size", "shingle", "place"), "rare-shingles")
+
+
+def _may_be_similar(one: str, other: str) -> str:
+    """Whether enough shingles follow the shared one in both documents."""
+    return f"9 * least({one}size - {one}place + 1, {other}size - {other}place + 1) >= 4 * ({one}size + {other}size)"
+
+
+def pairs_by_rare_shingles(undecided: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of different classes that share one of their rarest shingles, at most two per document and shingle."""
+    return leading_pairs(rare_shingles(undecided, docs))
+
+
+def leading_pairs(rare: DataFrame) -> DataFrame:
+    """Each document with two of those that hold the same rare shingle, different ones for every shingle."""
     text, place = F.struct("doc", "class", "size", "place"), F.xxhash64("doc", "shingle")
     hubs = rare.groupBy("shingle").agg(F.min_by(text, place).alias("one"), F.max_by(text, place).alias("other"))
     met = rare.join(hubs, "shingle").withColumn("hub", F.explode(F.array("one", "other"))).where("class <> hub.class")
-    met = met.where("9 * least(size - place + 1, hub.size - hub.place + 1) >= 4 * (size + hub.size)")
+    met = met.where(_may_be_similar("", "hub."))
     return met.select(F.greatest("doc", "hub.doc").alias("a"), F.least("doc", "hub.doc").alias("b")).distinct()
 
 
+def remaining_pairs(rare: DataFrame, classes: DataFrame, compared: DataFrame) -> DataFrame:
+    """All pairs (``a``, ``b``) that share a rare shingle, are still of different classes and were not `compared`.
+
+    Where many documents hold a shingle, they meet in parts, each in a task of its own.
+    """
+    placed = rare.drop("class").join(classes, "doc")
+    parts = F.ceil(F.count("*") / PART_DOCUMENTS).cast("int").alias("parts")
+    mixed = placed.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high"), parts).where("low < high")
+    placed = placed.join(mixed.select("shingle", "parts"), "shingle")
+    text = F.struct("doc", "class", "size", "place")
+    one = placed.select("shingle", F.pmod(F.xxhash64("doc"), "parts").cast("int").alias("part"), text.alias("one"))
+    other = placed.select("shingle", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), text.alias("other"))
+    met = one.join(other, ["shingle", "part"]).where("one.doc > other.doc and one.class <> other.class").where(_may_be_similar("one.", "other."))
+    return met.select(F.col("one.doc").alias("a"), F.col("other.doc").alias("b")).distinct().join(compared, ["a", "b"], "left_anti")
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """The class of every document: the smallest ``doc_id`` it is linked to, directly or through others.
 
@@ -299,8 +331,11 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     classes = compared_classes(drawn_pairs(shared, classes), classes, docs)
     undecided = store(undecided_documents(shared, classes), "undecided")
     if not undecided.isEmpty():
-        candidates = store(pairs_by_rare_shingles(undecided, docs), "pairs")
-        classes = linked_classes(classes, store(similar_pairs(candidates, docs), "links"))
+        rare = rare_shingles(undecided, docs)
+        leading = store(leading_pairs(rare), "pairs")
+        classes = linked_classes(classes, store(similar_pairs(leading, docs), "links"))
+        rest = store(remaining_pairs(rare, classes, leading), "pairs")
+        classes = linked_classes(classes, store(similar_pairs(rest, docs), "links"))
     classes = distinct.join(classes, "doc").select("words", "class")
     return signed.select("doc_id", "words").join(classes, "words", "left").select("doc_id", F.coalesce("class", "doc_id").alias("class_id"))
 

@@ -108,6 +108,14 @@ def test_near_copies_among_documents_full_of_boilerplate(spark):
     assert found == {i: i - i % 2 for i in range(400)}
 
 
+def test_near_copies_whose_rare_words_many_others_share(spark):
+    # Each text has one of 12 passages and one of 12 others; only the two texts that share both are similar (0.82, else 0.78).
+    start, middle = prose(1000, 215), prose(1001, 215)
+    texts = [f"{start} {prose(2000 + i // 24, 12)} {middle} {prose(2100 + i // 2 % 12, 12)} {prose(3000 + i, 46)}" for i in range(288)]
+    found = {x.doc_id: x.class_id for x in near_duplicate_classes(documents(spark, texts)).collect()}
+    assert found == {i: i - i % 2 for i in range(288)}
+
+
 def _variants(count: int) -> list[str]:
     """An original of 100 words and texts that differ from it in two words: 0.81 similar to it, under 0.8 to each other."""
     draw, original = random.Random(count), prose(5000, 100).split()
