@@ -71,3 +71,11 @@ def test_doubling_bins(spark):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     got = [r.b for r in df.select(doubling_bin(F.col("v")).alias("b")).collect()]
     assert got == [-1.0, 0.0, 0.0, 1.0, 1.0, 2.0, 8.0, 512.0, 1024.0]
+
+
+def test_dates_and_numbers_at_the_edge_of_their_patterns(spark):
+    row = spark.range(1).select(
+        *[parse_iso_date(F.lit(x)) for x in ("2019-02-28\n", " 2019-02-28", "2019-02-30")],
+        *[parse_number(F.lit(x)).cast("string") for x in ("\x0b-0.\n", "1e400", "1d", "NaN", "1 2", ".5E1")],
+    )
+    assert list(row.first()) == [None, None, None, "-0.0", None, None, None, None, "5.0"]
