@@ -26,11 +26,15 @@ def _rounding_error(a: str, b: str) -> str:
     return f"({low(a)} * {low(b)} - ((({a} * {b} - {high(a)} * {high(b)}) - {low(a)} * {high(b)}) - {high(a)} * {low(b)}))"
 
 
-# Edges are moved so that the point is the origin. A ray to the right crosses an inside point's outline an odd number of
-# times; an edge through the origin makes the count null, and with it the answer false.
+# A point outside the box around the outline is outside; Spark works out a bound outline's box once, not per point. For
+# the others, edges are moved so that the point is the origin. A ray to the right crosses an inside point's outline an
+# odd number of times; an edge through the origin makes the count null, and with it the answer false.
 CONTAINS_POINT_SQL = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION contains_point(outline ARRAY<ARRAY<{POINT}>>, p {POINT}) RETURNS BOOLEAN
-RETURN p IS NOT NULL AND coalesce(aggregate(
+RETURN p IS NOT NULL
+AND coalesce(p.x BETWEEN array_min(flatten(outline).x) AND array_max(flatten(outline).x), true)
+AND coalesce(p.y BETWEEN array_min(flatten(outline).y) AND array_max(flatten(outline).y), true)
+AND coalesce(aggregate(
   transform(
     flatten(transform(filter(outline, r -> size(r) > 1), r -> transform(r, (v, i) -> named_struct(
       'ax', v.x - p.x, 'ay', v.y - p.y, 'bx', r[(i + 1) % size(r)].x - p.x, 'by', r[(i + 1) % size(r)].y - p.y)))),

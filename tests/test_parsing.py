@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberline.functions.parsing import acq_hour, first_number, parse_iso_date, parse_number
+from emberline.sources.sql import sql_over_views
 
 NUMBERS = [
     ("7.5", 7.5),
@@ -73,6 +74,17 @@ def test_doubling_bins(spark):
     assert got == [-1.0, 0.0, 0.0, 1.0, 1.0, 2.0, 8.0, 512.0, 1024.0]
 
 
+def test_box_of_a_bound_outline_is_worked_out_once(spark, capsys):
+    corners = [(-122.4, 36.1), (-122.6, 37.2), (-120.9, 36.6)]
+    outline = F.array(F.array(*[F.named_struct(F.lit("x"), F.lit(x), F.lit("y"), F.lit(y)) for x, y in corners]))
+    points = spark.createDataFrame([(-122.0, 36.6), (-122.0, 37.3), (-120.8, 36.6), (-122.4, 36.1), (None, 36.6)], "x double, y double")
+    found = sql_over_views(spark, "SELECT * FROM points WHERE contains_point(:outline, make_point(x, y))", {"points": points}, {"outline": outline})
+    assert found.collect() == [(-122.0, 36.6)]
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "<= -120.9" in plan and "array_max" not in plan
+
+
 def test_dates_and_numbers_at_the_edge_of_their_patterns(spark):
     row = spark.range(1).select(
         *[parse_iso_date(F.lit(x)) for x in ("2019-02-28\n", " 2019-02-28", "2019-02-30")],
