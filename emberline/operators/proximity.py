@@ -6,7 +6,8 @@ one cell are always near each other. For a point and another cell, what counts
 is the cell's outermost points toward it: if any point of the cell is near, one
 of those is. A cell keeps them as four staircases, one for each direction a
 neighbour can lie in. However many points crowd into a cell, its neighbours
-meet a few of them.
+meet a few of them. Cells and points meet by tiles of several cells, so only
+points beside the edge of a tile are sent to more than one.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 
 #: Crowded cells are thinned in so many parts before they meet in one task.
 PARTS = 32
+#: Cells along the side of a tile.
+TILE = 8
 #: Leaves room for rounding, for coordinates up to ten million times the reach.
 _SIDE = 1 - 1e-7
 _POINTS = "array<struct<x:double,y:double>>"
@@ -56,20 +59,34 @@ def cell_outlines(outer: DataFrame, keys: Sequence[str]) -> DataFrame:
     return outer.groupBy(*keys, "cx", "cy").agg(*stairs)
 
 
+def _span(value: Column, reach: float) -> tuple[Column, Column]:
+    """The first and the last cell within reach of a coordinate."""
+    wide = reach * (1 + 1e-9)
+    return cell_of(value - wide, reach), cell_of(value + wide, reach)
+
+
+def _tile(cell: Column) -> Column:
+    return F.floor(cell / TILE)
+
+
+def in_reached_tiles(points: DataFrame, reach: float) -> DataFrame:
+    """`points`, once for every tile within reach, as ``tile_x`` and ``tile_y``: one for most points, four at most."""
+    for c in ("x", "y"):
+        points = points.withColumn(f"tile_{c}", F.explode(F.sequence(*map(_tile, _span(F.col(c), reach)))))
+    return points
+
+
 def near_cells(points: DataFrame, outlines: DataFrame, keys: Sequence[str], reach: float) -> DataFrame:
     """`points` (`keys`, ``x``, ``y``, any others) paired with every cell that holds a point near them.
 
     Adds the cell as ``near_x`` and ``near_y`` with the other columns of
     `outlines`, whose names must not repeat those of `points` except `keys`.
     """
-    wide = reach * (1 + 1e-9)
-
-    def span(value: Column) -> Column:
-        return F.explode(F.sequence(cell_of(value - wide, reach), cell_of(value + wide, reach)))
-
-    around = points.withColumn("near_x", span(F.col("x"))).withColumn("near_y", span(F.col("y")))
     cells = outlines.withColumnsRenamed({"cx": "near_x", "cy": "near_y"})
+    cells = cells.withColumns({f"tile_{c}": _tile(F.col(f"near_{c}")) for c in ("x", "y")})
+    beside = F.col("near_x").between(*_span(F.col("x"), reach)) & F.col("near_y").between(*_span(F.col("y"), reach))
     right, up = F.col("near_x") >= cell_of(F.col("x"), reach), F.col("near_y") >= cell_of(F.col("y"), reach)
     facing = F.when(right & up, F.col("low_left")).when(right, F.col("high_left")).when(up, F.col("low_right")).otherwise(F.col("high_right"))
     near = F.exists(facing.cast(_POINTS), lambda p: (F.abs(p["x"] - F.col("x")) <= reach) & (F.abs(p["y"] - F.col("y")) <= reach))
-    return around.join(cells, [*keys, "near_x", "near_y"]).where(near).drop("low_left", "high_left", "low_right", "high_right")
+    met = in_reached_tiles(points, reach).join(cells, [*keys, "tile_x", "tile_y"]).where(beside & near)
+    return met.drop("tile_x", "tile_y", "low_left", "high_left", "low_right", "high_right")

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from emberline.operators.proximity import in_reached_tiles
 from emberline.plans.common import dated, tagged
 from emberline.plans.events import (
     burn_intervals,
@@ -64,6 +65,12 @@ def test_events_equal_followed_links(spark, seed):
     assert {x.line_id: x.event_id for x in event_members(located).collect()} == _events(rows)
 
 
+def test_points_are_sent_to_few_tiles(spark):
+    points = spark.range(10_000).select((F.col("id") % 100 / 61).alias("x"), (F.floor(F.col("id") / 100) / 61).alias("y"))
+    sent = in_reached_tiles(points, 0.02).groupBy("x", "y").agg(F.count("*").alias("n")).agg(F.sum("n").alias("all"), F.max("n").alias("most")).first()
+    assert sent["all"] < 2 * 10_000 and sent["most"] <= 4
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
 def test_events_of_the_tables(spark, tables, request):
     folder = request.getfixturevalue(tables)
