@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.parsing import first_number, parse_iso_date, parse_number
-from emberline.operators.graph import components, store
+from emberline.operators.graph import placed_components, store
 from emberline.operators.hulls import growing_hulls
 from emberline.operators.proximity import cell_of, cell_outlines, near_cells, outer_points
 from emberline.plans.common import dated, tagged
@@ -16,6 +16,7 @@ from emberline.sources.tables import read_raw
 
 EVENT_REACH = 0.02
 CONFIRM_REACH = 0.01
+PLACE_CELLS, PLACE_DAYS = 64, 64
 
 
 def located_days(raw: DataFrame, *others: str) -> DataFrame:
@@ -37,8 +38,10 @@ def event_members(located: DataFrame, reach: float = EVENT_REACH) -> DataFrame:
     outer = store(outer_points(located, ["day"], reach).join(cells, ["day", "cx", "cy"]), "event-edges")
     outlines = cell_outlines(outer, ["day", "node"])
     probes = outer.select(F.col("node").alias("a"), "x", "y", F.explode(F.array("day", F.date_add("day", 1))).alias("day"))
-    links = near_cells(probes, outlines, ["day"], reach).select("a", F.col("node").alias("b")).where("a <> b").distinct()
-    events = cells.join(components(links), "node", "left").select("day", "cx", "cy", F.coalesce("root", "node").alias("event_id"))
+    links = near_cells(probes, outlines, ["day"], reach).withColumnRenamed("node", "b")
+    # Fires are followed within a stretch of ground and time first.
+    place = F.hash(*(F.floor(F.col(c) / PLACE_CELLS) for c in ("near_x", "near_y")), F.floor(F.unix_date("day") / PLACE_DAYS))
+    events = cells.join(placed_components(links, place), "node", "left").select("day", "cx", "cy", F.coalesce("root", "node").alias("event_id"))
     return placed.join(events, ["day", "cx", "cy"]).select("line_id", "event_id")
 
 

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from emberline.operators.graph import components, placed_components, shortened
 from emberline.operators.proximity import in_reached_tiles
 from emberline.plans.common import dated, tagged
 from emberline.plans.events import (
@@ -71,6 +72,17 @@ def test_points_are_sent_to_few_tiles(spark):
     assert sent["all"] < 2 * 10_000 and sent["most"] <= 4
 
 
+def test_components_of_near_nodes(spark):
+    draw = random.Random(4)
+    near = [(a, a + draw.choice((1, 2, 30))) for a in draw.choices(range(2000), k=1500)]
+    links = spark.createDataFrame([*near, *near[:100], (5000, 5000)], "a long, b long").repartition(3)
+    want = {tuple(x) for x in components(links).select("node", "root").collect() if x.node != x.root}
+    found = {tuple(x) for x in placed_components(links, F.floor(F.col("a") / 100)).select("node", "root").collect() if x.node != x.root}
+    assert found == want
+    # One link for every node that is not the least of its component, however many there were.
+    assert shortened(links.coalesce(1)).count() == len(want)
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
 def test_events_of_the_tables(spark, tables, request):
     folder = request.getfixturevalue(tables)
