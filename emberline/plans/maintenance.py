@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.parsing import parse_iso_date, year_month_label
 from emberline.operators.cleaning import COVARIATES, PREPARED_COLUMNS, clean_detections, county_index, tag_detections
+from emberline.operators.graph import store
 from emberline.session import fresh_path
 from emberline.sources.tables import read_counties, read_raw
 
@@ -34,14 +35,16 @@ def merge_detections(existing: DataFrame | None, arriving: DataFrame) -> DataFra
     partial aggregation keeps cheap even for a detection delivered very
     often; its rows (one per county) are then picked by ``line_id``. Rows
     seen twice collapse, so merging the same batch again changes nothing,
-    and the result does not depend on batch order.
+    and the result does not depend on batch order. Whole rows are dealt by
+    ``line_id`` once, for both steps; the maximum moves a digest of the texts.
     """
     rows = arriving if existing is None else existing.unionByName(arriving)
-    rows = rows.dropDuplicates(["line_id", "County"])
-    winners = rows.groupBy("detection").agg(F.max(F.struct("received_at", "line_id")).alias("w")).select(
+    digest = F.unhex(F.md5(F.to_json("detection").cast("binary")))
+    rows = rows.withColumn("digest", digest).repartition("line_id").dropDuplicates(["line_id", "County"])
+    winners = rows.groupBy("digest").agg(F.max(F.struct("received_at", "line_id")).alias("w")).select(
         F.col("w.line_id").alias("line_id")
     )
-    return rows.join(winners, "line_id", "left_semi")
+    return rows.join(winners, "line_id", "left_semi").drop("digest")
 
 
 def upsert_prepared_detections(
@@ -85,11 +88,11 @@ def refresh_partitions(
 
     ``merge`` combines the current rows of the months at hand with the new
     rows. Months in which that brings no new row keep their files, so a
-    rerun writes nothing. The merged rows are cut from their lineage with a
-    checkpoint, because the overwrite replaces files they were read from.
+    rerun writes nothing. The merged rows and the months are stored before the
+    overwrite, because it replaces files they were read from.
     """
     spark = new_rows.sparkSession
-    new_rows = new_rows.checkpoint()
+    new_rows = store(new_rows, "new-rows")
     try:
         current = spark.read.schema(new_rows.schema).parquet(table_path)
     except AnalysisException as error:
@@ -100,9 +103,9 @@ def refresh_partitions(
         # A null month is one partition too, so months are matched null-safe.
         touched = new_rows.select(F.col("part").alias("month")).distinct()
         current = current.join(touched, F.col("part").eqNullSafe(F.col("month")), "left_semi")
-        merged = merge(current, new_rows).checkpoint()
-        months = merged.join(current, ["line_id", "County"], "left_anti").select(F.col("part").alias("month")).distinct()
-        changed = merged.join(months, F.col("part").eqNullSafe(F.col("month")), "left_semi").checkpoint()
+        merged = store(merge(current, new_rows), "merged-rows")
+        months = store(merged.join(current, ["line_id", "County"], "left_anti").select(F.col("part").alias("month")).distinct(), "months")
+        changed = merged.join(months, F.col("part").eqNullSafe(F.col("month")), "left_semi")
     (
         # One month may hold much of the table; the hint splits it over several tasks.
         changed.hint("rebalance", "part")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -237,6 +238,8 @@ def test_upsert_gives_one_record_per_detection_in_any_batch_order(spark, small_d
     counties = spark.read.parquet(f"{small_dir}/counties.parquet")
     keyed = maintenance.tag_with_key(raw, counties).withColumn("part", maintenance.month_part(F.col("acq_date"))).persist()
     once = maintenance.merge_detections(None, keyed)
+    # Rows are dealt by record alone, which serves both steps of the merge.
+    assert not re.search(r"hashpartitioning\(line_id#\d+L?, County", once._jdf.queryExecution().executedPlan().toString())
     want = sorted((r.line_id, r.County) for r in once.collect())
     assert once.groupBy("detection").agg(F.countDistinct("line_id").alias("n")).where("n > 1").count() == 0
     late, early = keyed.where("line_id % 2 = 0"), keyed.where("line_id % 2 = 1")
