@@ -252,6 +252,12 @@ def test_upsert_gives_one_record_per_detection_in_any_batch_order(spark, small_d
     assert sorted((r.line_id, r.County) for r in job.collect()) == want
 
 
+def test_hotspots_keep_only_points_and_intensity_in_memory(spark, small_dir):
+    plan = profiles.hotspot_kmeans(spark, small_dir, k=3)._jdf.queryExecution().optimizedPlan().toString()
+    kept = re.search(r"InMemoryRelation \[([^\]]*)\]", plan)[1]
+    assert [c.split("#")[0].strip() for c in kept.split(",")] == ["frp", "point"]
+
+
 def test_perimeter_report_counts_points_strictly_inside(spark, mid_dir):
     report = {r.acq_date: r for r in profiles.sql_perimeter_report(spark, mid_dir).collect()}
     ring = [(x, y) for x, y in profiles.PERIMETER[0]]
