@@ -27,6 +27,15 @@ NUMBERS = [
     ("bad", None),
     ("null", None),
     ("1.5d", None),
+    ("2F", None),
+    ("0x1p3", None),
+    ("\x011", None),
+    ("1 2", None),
+    ("1-2", None),
+    ("1e", None),
+    (".", None),
+    ("\t+.5E-1\n", 0.05),
+    ("7.", 7.0),
     (None, None),
 ]
 
