@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.parsing import first_number, parse_iso_date, parse_number
+from emberline.functions.parsing import first_number, parse_iso_date, parse_number, read_once
 from emberline.operators.graph import placed_components, store
 from emberline.operators.hulls import growing_hulls
 from emberline.operators.proximity import cell_of, cell_outlines, near_cells, outer_points
@@ -17,32 +17,50 @@ from emberline.sources.tables import read_raw
 EVENT_REACH = 0.02
 CONFIRM_REACH = 0.01
 PLACE_CELLS, PLACE_DAYS = 64, 64
+CELL = ["day", "cx", "cy"]
 
 
 def located_days(raw: DataFrame, *others: str) -> DataFrame:
     """Records with a readable point and date: the named columns, ``x``, ``y`` and ``day``."""
-    typed = raw.select(*others, parse_number("x").alias("x"), parse_number("y").alias("y"), parse_iso_date("acq_date").alias("day"))
-    return typed.where("x is not null and y is not null and day is not null")
+    typed = read_once(raw, point_x=parse_number("x"), point_y=parse_number("y"), day=parse_iso_date("acq_date"))
+    located = typed.where("point_x is not null and point_y is not null and day is not null")
+    return located.select(*others, F.col("point_x").alias("x"), F.col("point_y").alias("y"), "day")
 
 
-def event_members(located: DataFrame, reach: float = EVENT_REACH) -> DataFrame:
-    """The event of every located record: ``line_id`` and ``event_id``, the smallest ``line_id`` in it.
+def in_cells(located: DataFrame, reach: float = EVENT_REACH) -> DataFrame:
+    return located.withColumns({"cx": cell_of(F.col("x"), reach), "cy": cell_of(F.col("y"), reach)})
+
+
+def event_cells(located: DataFrame, reach: float = EVENT_REACH) -> tuple[DataFrame, DataFrame]:
+    """The event of every cell and day (``day``, ``cx``, ``cy``, ``detections``, ``event_id``), and their outermost points.
 
     `located` has ``line_id``, ``x``, ``y`` and ``day``. Records are linked
     when x and y each differ by at most `reach` and the days by at most one.
     Records of one cell and day are linked anyway, so cells are the nodes whose
-    links are followed, and a crowded cell is one node.
+    links are followed, and a crowded cell is one node. An event is named by the
+    smallest ``line_id`` in it.
     """
-    placed = located.withColumns({"cx": cell_of(F.col("x"), reach), "cy": cell_of(F.col("y"), reach)})
-    cells = store(placed.groupBy("day", "cx", "cy").agg(F.min("line_id").alias("node")), "event-cells")
-    outer = store(outer_points(located, ["day"], reach).join(cells, ["day", "cx", "cy"]), "event-edges")
+    crowds = in_cells(located, reach).groupBy(*CELL).agg(F.min("line_id").alias("node"), F.count("*").alias("detections"))
+    cells = store(crowds, "event-cells")
+    outer = store(outer_points(located, ["day"], reach).join(cells.drop("detections"), CELL), "event-edges")
     outlines = cell_outlines(outer, ["day", "node"])
     probes = outer.select(F.col("node").alias("a"), "x", "y", F.explode(F.array("day", F.date_add("day", 1))).alias("day"))
     links = near_cells(probes, outlines, ["day"], reach).withColumnRenamed("node", "b")
     # Fires are followed within a stretch of ground and time first.
     place = F.hash(*(F.floor(F.col(c) / PLACE_CELLS) for c in ("near_x", "near_y")), F.floor(F.unix_date("day") / PLACE_DAYS))
-    events = cells.join(placed_components(links, place), "node", "left").select("day", "cx", "cy", F.coalesce("root", "node").alias("event_id"))
-    return placed.join(events, ["day", "cx", "cy"]).select("line_id", "event_id")
+    events = cells.join(placed_components(links, place), "node", "left").select(*CELL, "detections", F.coalesce("root", "node").alias("event_id"))
+    return store(events, "events"), outer
+
+
+def with_events(located: DataFrame, reach: float = EVENT_REACH) -> DataFrame:
+    """Every located record with its ``event_id``."""
+    events, _ = event_cells(located, reach)
+    return in_cells(located, reach).join(events.drop("detections"), CELL).drop("cx", "cy")
+
+
+def event_members(located: DataFrame, reach: float = EVENT_REACH) -> DataFrame:
+    """The event of every located record: ``line_id`` and ``event_id``, the smallest ``line_id`` in it."""
+    return with_events(located, reach).select("line_id", "event_id")
 
 
 def fire_event_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +73,7 @@ def fire_event_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = located_days(read_raw(spark, tables_dir).withColumn("frp", first_number("frp")), "line_id", "frp")
     days = F.datediff(F.max("day"), F.min("day")) + 1
     return (
-        records.join(event_members(records), "line_id")
+        with_events(records)
         .groupBy("event_id")
         .agg(
             F.count("*").alias("detections"),
@@ -77,24 +95,33 @@ def progression(members: DataFrame, reach: float = EVENT_REACH) -> DataFrame:
     detections.
     """
     counts = members.groupBy("event_id", "day").agg(F.count("*").alias("detections"))
-    hulls = growing_hulls(outer_points(members, ["event_id", "day"], reach))
+    return perimeters(outer_points(members, ["event_id", "day"], reach), counts)
+
+
+def perimeters(outer: DataFrame, counts: DataFrame) -> DataFrame:
+    """`progression` from the outermost points of every event, day and cell, and each event's ``detections`` by day."""
+    hulls = growing_hulls(outer)
     return hulls.join(counts, ["event_id", "day"]).select("event_id", F.col("day").alias("acq_date"), "detections", "g", "area", "growth")
 
 
 def fire_progression_map(spark: SparkSession, tables_dir: str, shapefile: str | None = None) -> DataFrame:
     """How each fire grew day by day; writes every event's last perimeter as one polygon shapefile layer."""
-    records = located_days(read_raw(spark, tables_dir), "line_id")
-    members = store(records.join(event_members(records), "line_id"), "event-records")
-    days = store(progression(members), "fire-progression")
+    events, outer = event_cells(located_days(read_raw(spark, tables_dir), "line_id"))
+    counts = events.groupBy("event_id", "day").agg(F.sum("detections").alias("detections"))
+    days = store(perimeters(outer.join(events.drop("detections"), CELL), counts), "fire-progression")
     last = days.groupBy("event_id").agg(*(F.max_by(c, "acq_date").alias(c) for c in ("g", "area")), F.max("acq_date").alias("acq_date"))
     write_shapefile(last, shapefile or fresh_path(spark, "fire-perimeters"))
     return days
 
 
 def cross_border_fires(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fire events with records in two or more counties, with those counties in order."""
-    members = fire_event_clusters(spark, tables_dir)
-    touched = tagged(spark, tables_dir).select("line_id", "County").join(members, "line_id").select("event_id", "County").distinct()
+    """Fire events with records in two or more counties, with those counties in order.
+
+    A cell's records of one day belong to one event, so counties are gathered per cell first.
+    """
+    events, _ = event_cells(located_days(read_raw(spark, tables_dir), "line_id"))
+    places = in_cells(dated(tagged(spark, tables_dir))).select("County", *CELL).distinct()
+    touched = places.join(events, CELL).select("event_id", "County").distinct()
     counties = touched.groupBy("event_id").agg(F.count("*").cast("int").alias("county_count"), F.sort_array(F.collect_list("County")).alias("counties"))
     return counties.where("county_count >= 2")
 

@@ -146,3 +146,9 @@ def test_return_intervals(spark, small_dir):
         gaps[2] += [b - a for a, b in zip(order, order[1:])]
     found = {x.County: (x.burned_cells, x.reburned_cells, x.mean_interval) for x in fire_return_intervals(spark, small_dir).collect()}
     assert found == {c: (n, again, pytest.approx(sum(g) / len(g)) if g else None) for c, (n, again, g) in want.items()}
+
+
+def test_counties_meet_events_by_cell(spark, small_dir):
+    plan = cross_border_fires(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert joins and not any("line_id" in line for line in joins)
