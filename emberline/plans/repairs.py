@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.parsing import WHITESPACE, acq_hour, parse_iso_date, parse_number
+from emberline.functions.parsing import WHITESPACE, acq_hour, parse_iso_date, parse_number, read_once
 from emberline.operators.cleaning import county_index
 from emberline.operators.graph import store
 from emberline.operators.spatial import GridIndex, point_status
@@ -36,7 +36,8 @@ def iso_date_text(text: Column) -> Column:
         return F.when(bare.rlike(pattern), F.concat_ws("-", *part))
 
     date = F.coalesce(written(YEAR_FIRST, 1, 4), written(DAY_FIRST, 4, 1))
-    return F.when(parse_iso_date(date).isNotNull(), date).otherwise(text)
+    # Most dates are right already and need none of the patterns.
+    return F.when(parse_iso_date(text).isNotNull(), text).when(parse_iso_date(date).isNotNull(), date).otherwise(text)
 
 
 def four_digit_time(text: Column) -> Column:
@@ -53,13 +54,11 @@ def repaired(raw: DataFrame, index: GridIndex) -> DataFrame:
     """
     old = [F.col(c).alias(f"old_{c}") for c in REPAIRED_FIELDS]
     rest = [c for c in raw.columns if c not in REPAIRED_FIELDS]
-    texts = raw.select(*rest, *old, decimal_point(F.col("x")).alias("tx"), decimal_point(F.col("y")).alias("ty"))
-    points = texts.withColumns({"px": parse_number("tx"), "py": parse_number("ty")})
-    readable = F.col("px").isNotNull() & F.col("py").isNotNull()
-    placed = point_status(points.where(readable), index, "px", "py").withColumnRenamed("inside_keys", "here").drop("border_keys")
-    exchanged = point_status(placed, index, "py", "px")
+    texts = read_once(raw.select(*rest, *old), tx=decimal_point(F.col("old_x")), ty=decimal_point(F.col("old_y")))
+    points = read_once(texts, px=parse_number("tx"), py=parse_number("ty"))
+    placed = point_status(points, index, "px", "py", located_only=False).withColumnRenamed("inside_keys", "here").drop("border_keys")
+    exchanged = point_status(placed, index, "py", "px", located_only=False)
     judged = exchanged.select(*points.columns, ((F.size("here") == 0) & (F.size("inside_keys") > 0)).alias("swap"))
-    judged = judged.unionByName(points.where(~readable).withColumn("swap", F.lit(False)))
     mended = judged.withColumns(
         {
             "x": F.when(F.col("swap"), F.col("ty")).otherwise(F.col("tx")),

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberline.functions.parsing import acq_hour, first_number, parse_iso_date, parse_number
+from emberline.operators.cleaning import TEXT_FIELDS, clean_detections
 from emberline.sources.sql import sql_over_views
 
 NUMBERS = [
@@ -100,3 +101,11 @@ def test_dates_and_numbers_at_the_edge_of_their_patterns(spark):
         *[parse_number(F.lit(x)).cast("string") for x in ("\x0b-0.\n", "1e400", "1d", "NaN", "1 2", ".5E1")],
     )
     assert list(row.first()) == [None, None, None, "-0.0", None, None, None, None, "5.0"]
+
+
+def test_filters_do_not_read_coordinates_again(spark):
+    raw = spark.createDataFrame([("1.5", "2")], ", ".join(f"{c} string" for c in ("x", "y"))).selectExpr("1L as line_id", "*", *(f"'1' as {c}" for c in TEXT_FIELDS[2:]))
+    located = clean_detections(raw).where("x is not null and abs(y) < 90")
+    assert [(r.x, r.y) for r in located.collect()] == [(1.5, 2.0)]
+    plan = located._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("RLIKE" in line for line in plan.splitlines() if "Filter" in line)

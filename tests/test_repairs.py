@@ -46,3 +46,8 @@ def test_repairing_twice_changes_nothing_more(spark, odd_dir, scratch_dir):
     assert repaired(again, county_index(read_counties(spark, odd_dir))).where(F.size("changes") > 0).isEmpty()
     rest = [c for c in raw.columns if c not in FIELDS]
     assert raw.select(rest).exceptAll(again.select(rest)).isEmpty()
+
+
+def test_the_raw_table_is_read_once(spark, odd_dir):
+    plan = repaired(read_raw(spark, odd_dir), _index(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [line_id") == 1
