@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from emberline.session import ship_package
@@ -42,7 +42,24 @@ def hull_area(corners: list[Point]) -> float:
     return -sum(_turn(corners[0], a, b) for a, b in zip(corners[1:], corners[2:])) / 2
 
 
-def _grow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _day_rows(rows: list[tuple]) -> pa.RecordBatch:
+    """Closed days (event, day number, ring, area, growth) as one batch."""
+    events, days, rings, areas, growths = zip(*rows) if rows else ((),) * 5
+    x, y = np.array([p for ring in rings for p in ring], float).reshape(-1, 2).T
+    ends = pa.array(np.cumsum([0, *map(len, rings)]), pa.int32())
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(events, pa.int64()),
+            pa.array(days, pa.int32()).cast(pa.date32()),
+            pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([pa.array(x), pa.array(y)], names=["x", "y"])),
+            pa.array(areas, pa.float64()),
+            pa.array(growths, pa.float64()),
+        ],
+        names=["event_id", "day", "g", "area", "growth"],
+    )
+
+
+def _grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Follow one event after another, day by day; only the hull so far is kept between batches."""
     event = day = None
     corners: list[Point] = []
@@ -52,23 +69,23 @@ def _grow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         nonlocal area
         now = hull_area(corners) if len(corners) > 2 else 0.0
         before, area = area, max(area, now if now >= LEAST_AREA else 0.0)
-        ring = [{"x": x, "y": y} for x, y in [*corners, corners[0]]] if area else []
-        return event, day, ring, area, area - before
+        return event, day, [*corners, corners[0]] if area else [], area, area - before
 
     for batch in batches:
         rows = []
-        events, days = batch["event_id"].to_numpy(), batch["day"].to_numpy()
-        starts = np.flatnonzero(np.r_[True, (events[1:] != events[:-1]) | (days[1:] != days[:-1])]) if len(batch) else []
-        for start, end in zip(starts, [*starts[1:], len(batch)]):
-            if day is not None and (events[start], days[start]) != (event, day):
+        events, days = batch.column("event_id").to_numpy(), batch.column("day").cast(pa.int32()).to_numpy()
+        points = list(zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()))
+        starts = np.flatnonzero(np.r_[True, (events[1:] != events[:-1]) | (days[1:] != days[:-1])]) if len(points) else np.array([], int)
+        for start, end, own, at in zip(starts.tolist(), [*starts[1:].tolist(), len(points)], events[starts].tolist(), days[starts].tolist()):
+            if day is not None and (own, at) != (event, day):
                 rows.append(closed_day())
-            if events[start] != event:
+            if own != event:
                 corners, area = [], 0.0
-            event, day = events[start], days[start]
-            corners = convex_hull([*corners, *zip(batch["x"].iloc[start:end].tolist(), batch["y"].iloc[start:end].tolist())])
-        yield pd.DataFrame(rows, columns=["event_id", "day", "g", "area", "growth"])
+            event, day = own, at
+            corners = convex_hull([*corners, *points[start:end]])
+        yield _day_rows(rows)
     if day is not None:
-        yield pd.DataFrame([closed_day()], columns=["event_id", "day", "g", "area", "growth"])
+        yield _day_rows([closed_day()])
 
 
 def growing_hulls(points: DataFrame) -> DataFrame:
@@ -79,5 +96,5 @@ def growing_hulls(points: DataFrame) -> DataFrame:
     """
     ship_package(points.sparkSession)
     ordered = points.select("event_id", "day", "x", "y").repartition("event_id").sortWithinPartitions("event_id", "day")
-    rings = ordered.mapInPandas(_grow, "event_id bigint, day date, g array<struct<x:double,y:double>>, area double, growth double")
+    rings = ordered.mapInArrow(_grow, "event_id bigint, day date, g array<struct<x:double,y:double>>, area double, growth double")
     return rings.selectExpr("event_id", "day", "if(size(g) > 0, array(g), array()) as g", "area", "growth")

@@ -14,9 +14,9 @@ text encoding. It plugs into Spark through the Python Data Source API, so
   points per ring).
 * Writing: every task writes its rows as one layer ``part-<n>``; the files
   are staged under a hidden name and renamed when the task finishes, and
-  removed again if the job aborts. ``write_shapefile`` writes one layer
-  through a single task, refuses an existing path, finds the geometry column
-  by type and shortens field names to the format's 10 characters.
+  removed again if the job aborts. ``write_shapefile`` joins these layers
+  to one, refuses an existing path, finds the geometry column by type and
+  shortens field names to the format's 10 characters.
 
 Files go through ``pyarrow.fs``, so paths may be local, HDFS or object
 storage as long as every executor can reach them.
@@ -32,6 +32,7 @@ import uuid
 import zipfile
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import (
@@ -397,6 +398,86 @@ class ShapefileWriter(DataSourceWriter):
                     fs.delete_file(f)
 
 
+# ---------------------------------------------------------------- joined layers
+
+
+def _joined_shapes(fs: pafs.FileSystem, bases: list[str], suffix: str) -> Iterator[bytes]:
+    """The ``.shp`` or ``.shx`` file of all layers in a row: a header, then each layer's records, numbered and placed anew."""
+    sizes = [(fs.get_file_info(b + ".shp").size - HEADER_BYTES, (fs.get_file_info(b + ".shx").size - HEADER_BYTES) // 8) for b in bases]
+    heads = [struct.unpack("<i4d", _read_bytes(fs, b + ".shp", 32, 36)) for b, (_, count) in zip(bases, sizes) if count]
+    boxes = [box for kind, *box in heads if kind == POLYGON]
+    box = [f(values) for f, values in zip((min, min, max, max), zip(*boxes))]
+    length = sum(size if suffix == ".shp" else 8 * count for size, count in sizes)
+    yield _main_header(POLYGON if boxes or not heads else NULL_SHAPE, (HEADER_BYTES + length) // 2, box)
+    number, moved = 1, 0
+    for base, (size, count) in zip(bases, sizes):
+        index = np.frombuffer(_read_bytes(fs, base + ".shx", HEADER_BYTES), ">i4").reshape(-1, 2).copy()
+        if suffix == ".shp":
+            # All parts of a record are a multiple of 4 bytes long; the index counts in units of 2.
+            shapes = np.frombuffer(_read_bytes(fs, base + ".shp", HEADER_BYTES), ">i4").copy()
+            shapes[(index[:, 0] - HEADER_BYTES // 2) // 2] = np.arange(number, number + count)
+            yield shapes.tobytes()
+        else:
+            index[:, 0] += moved
+            yield index.tobytes()
+        number, moved = number + count, moved + size // 2
+
+
+def _joined_attributes(fs: pafs.FileSystem, bases: list[str]) -> Iterator[bytes]:
+    """The ``.dbf`` file of all layers in a row, each field as wide as its widest one."""
+    heads = []
+    for base in bases:
+        (header_len,) = struct.unpack("<H", _read_bytes(fs, base + ".dbf", 8, 2))
+        heads.append(_read_bytes(fs, base + ".dbf", 0, header_len))
+    layers = [_dbf_fields(head) for head in heads]
+    widths = [max(same) for same in zip(*([length for _, _, length, _ in fields] for fields, *_ in layers))]
+    head = bytearray(heads[0])
+    head[4:8] = struct.pack("<I", sum(count for _, count, _, _ in layers))
+    head[10:12] = struct.pack("<H", 1 + sum(widths))
+    for i, width in enumerate(widths):
+        head[32 + 32 * i + 16] = width
+    yield bytes(head)
+    for base, (fields, count, header_len, record_len) in zip(bases, layers):
+        records = np.frombuffer(_read_bytes(fs, base + ".dbf", header_len, count * record_len), np.uint8).reshape(count, record_len)
+        wide = np.full((count, 1 + sum(widths)), ord(" "), np.uint8)
+        source = target = 1
+        for (_, _, length, _), width in zip(fields, widths):
+            wide[:, target : target + length] = records[:, source : source + length]
+            source, target = source + length, target + width
+        yield wide.tobytes()
+    yield b"\x1a"
+
+
+def _join_files(layers: str, path: str, suffix: str) -> tuple[str, str]:
+    """Write one file of the layer at `path` from those in the folder `layers`; returns its hidden and its final name."""
+    fs, folder = file_system(path)
+    source, _ = file_system(layers)
+    bases = [file_system(base)[1] for base in _layers(layers)]
+    fs.create_dir(folder, recursive=True)
+    staged = f"{folder}/.part-00000-{uuid.uuid4().hex[:8]}{suffix}"
+    if suffix == ".cpg":
+        pieces = iter([b"UTF-8"])
+    else:
+        pieces = _joined_attributes(source, bases) if suffix == ".dbf" else _joined_shapes(source, bases, suffix)
+    with fs.open_output_stream(staged) as out:
+        for piece in pieces:
+            out.write(piece)
+    return staged, f"{folder}/part-00000{suffix}"
+
+
+def join_layers(spark: SparkSession, layers: str, path: str) -> None:
+    """Join the layers in the folder `layers`, in order of their names, to a single one at `path`.
+
+    Each file of the layer is put together by a task of its own, which holds one
+    part at a time and only copies what is encoded already.
+    """
+    suffixes = spark.sparkContext.parallelize(LAYER_SUFFIXES, len(LAYER_SUFFIXES))
+    files = suffixes.map(lambda suffix: _join_files(layers, path, suffix)).collect()
+    fs, _ = file_system(path)
+    for staged, final in files:
+        fs.move(staged, final)
+
+
 # ---------------------------------------------------------------- data source
 
 
@@ -470,12 +551,15 @@ def read_shapefile(spark: SparkSession, path: str, records_per_partition: int =
 def write_shapefile(df: DataFrame, path: str, single_file: bool = True) -> None:
     """Write ``df`` as polygon shapefile layers at ``path``; fails when ``path`` exists.
 
-    ``single_file`` writes one layer through one task, which suits outline
-    tables (one row per region). The outline column is found by type.
+    With ``single_file`` the rows become one layer: tasks encode them side by
+    side, then the encoded parts are joined. The outline column is found by type.
     """
-    path = qualified(df.sparkSession, path)
+    spark = df.sparkSession
+    path = qualified(spark, path)
     if path_exists(path):
         raise FileExistsError(f"output path already exists: {path}")
-    register(df.sparkSession)
-    out = df.coalesce(1) if single_file else df
-    out.write.format("shapefile").mode("append").save(path)
+    register(spark)
+    target = qualified(spark, fresh_path(spark, "layer-parts")) if single_file else path
+    df.write.format("shapefile").mode("append").save(target)
+    if single_file:
+        join_layers(spark, target, path)

@@ -3,12 +3,14 @@ from __future__ import annotations
 import datetime as dt
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from emberline.operators.hulls import growing_hulls
 from emberline.plans.events import fire_event_clusters, fire_progression_map, located_days, progression
-from emberline.sources.shapefile import read_shapefile
+from emberline.sources.shapefile import read_shapefile, write_shapefile
 from emberline.sources.tables import read_raw
 
 DAY = dt.date(2020, 7, 1)
@@ -87,3 +89,33 @@ def test_perimeters_hold_their_fires(spark, odd_dir, scratch_dir):
             assert all(_cross(a, b, p) <= 1e-12 for a, b in zip(ring, ring[1:]) for p in points)
     layer = {r.event_id: r for r in read_shapefile(spark, f"{scratch_dir}/perimeters").collect()}
     assert {e: r.area for e, r in layer.items()} == pytest.approx(reached)
+
+
+def test_a_layer_written_by_many_tasks_is_one_layer_in_order(spark, scratch_dir):
+    schema = "name string, n long, g array<array<struct<x:double,y:double>>>"
+
+    def outline(i):
+        return [[(float(x), float(y)) for x, y in ((i, 0), (i, 1), (i + 1, 1), (i, 0))]] * (i % 3)
+
+    rows = [("é" * (i // 5) or None, i, outline(i)) for i in range(40)]
+    layers = {}
+    for tasks in (1, 7):
+        df = spark.createDataFrame(spark.sparkContext.parallelize(rows, tasks), schema)
+        write_shapefile(df, f"{scratch_dir}/layer{tasks}")
+        layers[tasks] = {f.name: f.read_bytes() for f in Path(scratch_dir, f"layer{tasks}").iterdir() if not f.name.startswith(".")}
+    assert sorted(layers[7]) == [f"part-00000{suffix}" for suffix in (".cpg", ".dbf", ".shp", ".shx")]
+    assert layers[7] == layers[1]
+    back = read_shapefile(spark, f"{scratch_dir}/layer7").collect()
+    assert [(r.name or None, r.n, r.geometry or []) for r in back] == rows
+
+
+def test_outlines_are_encoded_side_by_side(spark, scratch_dir):
+    places = spark.sparkContext.accumulator(0)
+
+    def noted(batches):
+        places.add(TaskContext.get().partitionId())
+        yield from batches
+
+    rows = spark.range(0, 60, 1, 3).selectExpr("id", "array(array(named_struct('x', 0D, 'y', 0D))) as g")
+    write_shapefile(rows.mapInArrow(noted, "id long, g array<array<struct<x:double,y:double>>>"), f"{scratch_dir}/spread")
+    assert places.value == 0 + 1 + 2
